@@ -59,10 +59,7 @@ def meter_step(wide: DataFrame, quantile: float = config.SPIKE_QUANTILE) -> Data
 
 def air_bounds(df: DataFrame) -> DataFrame:
     """Per site: latest ts with any Air value, latest ts overall."""
-    any_air = None
-    for c in AIR_COLS:
-        cond = q(c).isNotNull()
-        any_air = cond if any_air is None else (any_air | cond)
+    any_air = F.size(F.array_compact(F.array(*[q(c) for c in AIR_COLS]))) > 0
     return df.groupBy("site_id").agg(F.max(F.when(any_air, F.col("ts"))).alias("last_air_ts"),
                                      F.max("ts").alias("last_ts"))
 

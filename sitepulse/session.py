@@ -16,6 +16,9 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The feature plans carry hundreds of conditional columns; inferring
+    # constraints over them costs far more than it saves.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -29,7 +32,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app_name: str = "sitepulse",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs.
 
     ``checkpoint_dir`` is only applied when the cluster does not already name
@@ -40,6 +44,8 @@ def build_session(master: str | None = None, app_name: str = "sitepulse",
         builder = builder.master(master)
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
