@@ -13,4 +13,13 @@ Layout:
 * ``sitepulse.streaming`` - Structured Streaming jobs over the uplink feed.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package that run inside tasks (the frame
+# decoder, stream state handlers) travel with the task by value, so executors
+# need only PySpark, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

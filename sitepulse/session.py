@@ -3,6 +3,7 @@ staged writes, stream checkpoints and lineage cuts."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,10 +57,18 @@ def build_session(master: str | None = None, app_name: str = "sitepulse",
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    A cluster must name a shared folder. Only a ``local[...]`` session, whose
+    executors share the driver's disk, gets a fresh temporary folder when
+    none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and required and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="sitepulse-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root and required:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder "
                            "for staged writes and stream checkpoints")

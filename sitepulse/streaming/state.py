@@ -1,0 +1,178 @@
+"""Per-device state handlers for ``applyInPandasWithState``.
+
+Each handler receives one device's rows of a micro-batch (possibly in several
+chunks), orders them by event order, computes its outputs with vectorised
+pandas operations, and keeps only a few values per device as state. A row
+that is older than the state (it arrived after later rows of the same device
+were processed) is flagged ``late`` and leaves the state unchanged."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+METER_OUTPUT = T.StructType([
+    T.StructField("source_id", T.StringType()),
+    T.StructField("site_id", T.StringType()),
+    T.StructField("device", T.StringType()),
+    T.StructField("received", T.TimestampType()),
+    T.StructField("presentvalue", T.DoubleType()),
+    T.StructField("consumption", T.DoubleType()),
+    T.StructField("duration_s", T.LongType()),
+    T.StructField("late", T.IntegerType()),
+])
+# Last reading that counts as "previous": time (epoch microseconds), id, value.
+METER_STATE = T.StructType([
+    T.StructField("t_us", T.LongType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+AIR_METRICS = ["temperature", "humidity", "CO2", "COV"]
+AIR_OUTPUT = T.StructType([
+    T.StructField("source_id", T.StringType()),
+    T.StructField("site_id", T.StringType()),
+    T.StructField("device", T.StringType()),
+    T.StructField("bucket", T.TimestampType()),
+    T.StructField("received", T.TimestampType()),
+    *[T.StructField(m, T.DoubleType()) for m in AIR_METRICS],
+    *[T.StructField(f"raw_{m}", T.DoubleType()) for m in AIR_METRICS],
+    T.StructField("late", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+])
+# Order key of the newest event processed, and per metric the last non-null
+# value seen (null when none yet).
+AIR_STATE = T.StructType([
+    T.StructField("bucket_us", T.LongType()),
+    T.StructField("received_us", T.LongType()),
+    T.StructField("source_id", T.StringType()),
+    *[T.StructField(m, T.DoubleType()) for m in AIR_METRICS],
+])
+
+
+def _micros(ts: pd.Series) -> np.ndarray:
+    return ts.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def _older(t_us, ids, state_t, state_id) -> np.ndarray:
+    """Rows whose (time, id) does not come after the state's (time, id)."""
+    t_us = np.asarray(t_us)
+    ids = np.asarray(ids, dtype=object)
+    return (t_us < state_t) | ((t_us == state_t) & (ids <= state_id))
+
+
+def meter_step(key, chunks, state):
+    """Consumption and seconds since the meter's previous non-null reading.
+
+    The first non-null reading of a meter gets 0 and 0; a null reading gets
+    nulls and is never the previous one; negative values stay. Seconds are
+    rounded half to even."""
+    site_id, device = key
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf["t_us"] = _micros(pdf["received"])
+    pdf = pdf.sort_values(["t_us", "id"], kind="mergesort").reset_index(drop=True)
+    has_state = state.exists
+    if has_state:
+        s_t, s_id, s_v = state.get
+        late = _older(pdf["t_us"], pdf["id"], s_t, s_id)
+    else:
+        late = np.zeros(len(pdf), dtype=bool)
+    value = pdf["presentvalue"].astype("float64")
+    valid = (~late) & value.notna().to_numpy()
+    v_ok = value.where(valid)
+    t_ok = pd.Series(np.where(valid, pdf["t_us"], np.nan))
+    prev_v = v_ok.shift(1).ffill()
+    prev_t = t_ok.shift(1).ffill()
+    if has_state:
+        prev_v = prev_v.fillna(s_v)
+        prev_t = prev_t.fillna(float(s_t))
+        prev_v = prev_v.where(~late, s_v)
+        prev_t = prev_t.where(~late, float(s_t))
+    first = prev_t.isna()
+    seconds = (pdf["t_us"] - prev_t) / 1e6
+    consumption = np.where(first, 0.0, value - prev_v)
+    duration = np.where(first, 0.0, np.round(seconds))
+    is_null = value.isna().to_numpy()
+    out = pd.DataFrame({
+        "source_id": pdf["id"], "site_id": site_id, "device": device,
+        "received": pdf["received"], "presentvalue": value,
+        "consumption": pd.Series(np.where(is_null, np.nan, consumption), dtype="float64"),
+        "duration_s": pd.array(np.where(is_null, None, duration), dtype="Int64"),
+        "late": late.astype("int32"),
+    })
+    if valid.any():
+        last = np.flatnonzero(valid)[-1]
+        state.update((int(pdf["t_us"].iloc[last]), pdf["id"].iloc[last], float(value.iloc[last])))
+    yield out
+
+
+def _pivot_frames(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row per (frame, bucket): per metric the last sample in emit order,
+    and the time of the first sample met for the bucket."""
+    pdf = pdf.sort_values(["id", "bucket", "sample_index"], kind="mergesort")
+    keys = ["id", "bucket"]
+    received = pdf.groupby(keys, sort=False)["sample_time"].first()
+    last = (pdf.dropna(subset=["metric"]).groupby(keys + ["metric"], sort=False)["value"].last()
+            .unstack("metric"))
+    out = pd.DataFrame({"received": received})
+    for m in AIR_METRICS:
+        out[f"raw_{m}"] = last[m] if m in last.columns else np.nan
+    return out.reset_index()
+
+
+def air_step(key, chunks, state):
+    """Air events of one device: one row per (frame, bucket) with the four
+    metrics, each null metric taking the device's latest earlier non-null
+    value (by bucket, received time, source id), from this batch or from
+    earlier batches through the state. Frames that failed to decode pass
+    through as rows with a ``reason`` and change nothing."""
+    site_id, device = key
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    if pdf.empty:
+        return
+    bad = pdf[pdf["error"].notna()].drop_duplicates("id")
+    if len(bad):
+        yield pd.DataFrame({"source_id": bad["id"], "site_id": site_id, "device": device,
+                            "reason": bad["error"]}, columns=AIR_OUTPUT.fieldNames())
+    pdf = pdf[pdf["error"].isna()]
+    if pdf.empty:
+        return
+    rows = _pivot_frames(pdf)
+    rows["bucket_us"] = _micros(rows["bucket"])
+    rows["received_us"] = _micros(rows["received"])
+    rows = rows.sort_values(["bucket_us", "received_us", "id"], kind="mergesort").reset_index(drop=True)
+    if state.exists:
+        st = state.get
+        s_key = (st[0], st[1], st[2])
+        s_vals = dict(zip(AIR_METRICS, st[3:]))
+        b, r, i = rows["bucket_us"].to_numpy(), rows["received_us"].to_numpy(), rows["id"].to_numpy(dtype=object)
+        late = (b < s_key[0]) | ((b == s_key[0]) & ((r < s_key[1]) | ((r == s_key[1]) & (i <= s_key[2]))))
+    else:
+        s_key, s_vals = None, {m: None for m in AIR_METRICS}
+        late = np.zeros(len(rows), dtype=bool)
+    out = pd.DataFrame({"source_id": rows["id"], "site_id": site_id, "device": device,
+                        "bucket": rows["bucket"], "received": rows["received"]})
+    new_vals = dict(s_vals)
+    for m in AIR_METRICS:
+        raw = rows[f"raw_{m}"].astype("float64")
+        current = raw.where(~late)
+        earlier = current.shift(1).ffill()
+        if s_vals[m] is not None:
+            earlier = earlier.fillna(s_vals[m])
+            earlier = earlier.where(~late, s_vals[m])
+        out[m] = raw.fillna(earlier)
+        out[f"raw_{m}"] = raw
+        seen = current.dropna()
+        if len(seen):
+            new_vals[m] = float(seen.iloc[-1])
+    out["late"] = late.astype("int32")
+    out["reason"] = None
+    fresh = np.flatnonzero(~late)
+    if len(fresh):
+        last = fresh[-1]
+        state.update((int(rows["bucket_us"].iloc[last]), int(rows["received_us"].iloc[last]),
+                      rows["id"].iloc[last], *[new_vals[m] for m in AIR_METRICS]))
+    yield out
