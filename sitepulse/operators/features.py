@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from sitepulse import config
 from sitepulse.functions import timeparse as tp
 from sitepulse.operators import asof
+from sitepulse.operators.config_tables import each_horizon, horizon_specs
 
 
 def _per_horizon(df: DataFrame, horizons: DataFrame) -> DataFrame:
-    """Every row once per horizon; the horizon table is small and fixed."""
-    return df.crossJoin(F.broadcast(horizons.select("horizon", "minutes", "tolerance_min")))
+    """Every row once per horizon (a generator over the fixed horizon list)."""
+    return each_horizon(df, horizons, ("horizon", "minutes", "tolerance_min"))
 
 
 def match_forward(meter: DataFrame, horizons: DataFrame, keys: list[str]) -> DataFrame:
@@ -93,9 +94,8 @@ def anchor_coverage(targets: DataFrame, keys: list[str]) -> DataFrame:
 
 def common_anchors(coverage: DataFrame, horizons: DataFrame, keys: list[str]) -> DataFrame:
     """Anchors produced by every configured horizon."""
-    n = horizons.agg(F.count("*").alias("_n"))
-    return (coverage.crossJoin(F.broadcast(n)).filter(F.col("cnt") == F.col("_n"))
-            .select(*keys, "t0"))
+    n = len(horizon_specs(horizons))
+    return coverage.filter(F.col("cnt") == F.lit(n)).select(*keys, "t0")
 
 
 def audit_anchors(coverage: DataFrame, targets: DataFrame, horizons: DataFrame,
@@ -105,12 +105,11 @@ def audit_anchors(coverage: DataFrame, targets: DataFrame, horizons: DataFrame,
     w = Window.partitionBy(*keys).orderBy(F.col("t0").desc())
     latest = (coverage.filter(F.col("cnt") >= 1).withColumn("_rk", F.row_number().over(w))
               .filter(F.col("_rk") <= n_latest).select(*keys, "t0"))
-    hz = F.broadcast(horizons.select("horizon"))
-    expected = latest.crossJoin(hz)
+    expected = each_horizon(latest, horizons, ("horizon",))
     missing = (expected.join(targets.select(*keys, "t0", "horizon"), [*keys, "t0", "horizon"],
                              "left_anti")
                .groupBy(*keys, "horizon").agg(F.count("*").alias("missing")))
-    pairs = latest.select(*keys).distinct().crossJoin(hz)
+    pairs = each_horizon(latest.select(*keys).distinct(), horizons, ("horizon",))
     return (pairs.join(missing, [*keys, "horizon"], "left")
             .select(*keys, "horizon", F.coalesce("missing", F.lit(0)).cast("long").alias("missing")))
 

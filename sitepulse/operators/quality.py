@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse import config
+from sitepulse.operators.config_tables import bounded_rows, lookup
 
 
 def channel_of(device="device", metric="metric") -> F.Column:
@@ -36,9 +37,12 @@ def is_desk_occupancy(device="device", metric="metric") -> F.Column:
 
 def with_groups(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach each reading's group and limits (lo, hi). The rules table has
-    one row per group (a handful), so it is broadcast."""
-    return (readings.withColumn("metric_group", metric_group(channel_of()))
-            .join(F.broadcast(rules.select("metric_group", "lo", "hi")), "metric_group", "left"))
+    one row per group (a handful); its limits become literal lookups."""
+    rows = bounded_rows(rules.select("metric_group", "lo", "hi"), "range rules")
+    group = metric_group(channel_of())
+    return (readings.withColumn("metric_group", group)
+            .withColumn("lo", lookup({r.metric_group: r.lo for r in rows}, F.col("metric_group"), "double"))
+            .withColumn("hi", lookup({r.metric_group: r.hi for r in rows}, F.col("metric_group"), "double")))
 
 
 def in_range(value: F.Column) -> F.Column:

@@ -17,6 +17,7 @@ from sitepulse import session as sp_session
 from sitepulse.functions import calendar
 from sitepulse.functions import timeparse as tp
 from sitepulse.operators import features, windows
+from sitepulse.operators.config_tables import each_horizon, horizon_field
 from sitepulse.plans import clean as clean_plan
 from sitepulse.plans.common import Inputs
 from sitepulse.sources import store as st
@@ -68,8 +69,7 @@ def assemble(table: DataFrame, horizons: DataFrame) -> DataFrame:
 def conform(rows: DataFrame, horizons: DataFrame) -> DataFrame:
     """The fixed training schema (site_id, horizon, ordinal, then the 101
     columns); channels outside the 19 features never reach it."""
-    hz = F.broadcast(horizons.select("horizon", "ordinal"))
-    keyed = rows.join(hz, "horizon", "left")
+    keyed = rows.withColumn("ordinal", horizon_field(horizons, "ordinal"))
     schema = [("site_id", "string"), ("horizon", "string"), ("ordinal", "bigint")]
     return features.conform(keyed, schema + features.feature_schema())
 
@@ -87,7 +87,7 @@ def snapshot(table: DataFrame, horizons: DataFrame) -> DataFrame:
     Aggregates, not windows: each site's rows meet its 49 anchors once."""
     chans = _channels(table)
     latest = table.groupBy("site_id").agg(F.max("ts").alias("t0"))
-    anchors = latest.crossJoin(F.broadcast(horizons.select("horizon", "ordinal", "minutes")))
+    anchors = each_horizon(latest, horizons, ("horizon", "ordinal", "minutes"))
     start = tp.plus_minutes("t0", -F.col("minutes"))
     window_rows = (table.join(anchors, "site_id")
                    .filter((F.col("ts") >= start) & (F.col("ts") <= F.col("t0"))))
@@ -125,10 +125,9 @@ def complete_rows(rows: DataFrame, table: DataFrame, horizons: DataFrame) -> Dat
     requested time plus the tolerance, so a later run cannot find a closer
     match for the same anchor."""
     last = table.groupBy("site_id").agg(F.max("ts").alias("_last"))
-    tol = F.broadcast(horizons.select("horizon", "tolerance_min"))
-    done = tp.plus_minutes("t1_requested", "tolerance_min") <= F.col("_last")
-    return (rows.join(last, "site_id").join(tol, "horizon", "left").filter(done)
-            .drop("_last", "tolerance_min"))
+    tol = horizon_field(horizons, "tolerance_min")
+    done = tp.plus_minutes("t1_requested", tol) <= F.col("_last")
+    return rows.join(last, "site_id").filter(done).drop("_last")
 
 
 def write_datasets(spark: SparkSession, path: str, rows: DataFrame, exists: bool) -> DataFrame:
