@@ -353,7 +353,10 @@ def imputed_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Donor imputation over the wide table with desk summaries: one row per
     site, bucket and target with the value and whether it was imputed."""
     inp = Inputs(spark, source_dir)
-    wide = desk_aggregates(wide_table(inp.history))
+    wide = wide_table(inp.history)
+    recoded = wide.select(*[(quality.recode_occupancy(q(c)) if c in DESK_COLS["occupancy"] else q(c)).alias(c)
+                            for c in wide.columns])
+    wide = desk_aggregates(recoded)
     limits = range_limits(inp.range_rules)
     rules = impute.load_rules(inp.donor_config)
     cut = lambda d: sp_session.cut_lineage(d, spark, "impute-step")

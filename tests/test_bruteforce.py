@@ -132,3 +132,29 @@ def test_event_ids_are_stable_and_distinct(spark, data_root):
     assert not a.duplicated(["id", "bucket"]).any()
     assert a["event_id"].is_unique
     assert_same_rows(a, b)
+
+
+def test_impute_from_donors_properties(spark, data_root):
+    from sitepulse.plans import clean
+    folder = str(data_root / "sf0.01")
+    out = clean.imputed_targets(spark, folder).toPandas()
+    wide = clean.wide_channels(spark, folder).toPandas()
+    rules = pd.read_parquet(data_root / "sf0.01" / "range_rules.parquet").set_index("metric_group")
+    donors = pd.read_parquet(data_root / "sf0.01" / "donor_config.parquet")
+    groups = {"Air_05-01_T": "air_t", "Air_05-01_H": "air_h", "Air_05-01_CO2": "air_co2",
+              "Air_05-01_COV": "air_cov", "Room_05-01_people_count_all": "room_people",
+              "Son_05-01_leq": "noise"}
+    assert set(out["target"]) == set(donors["target"])
+    assert not out.duplicated(["site_id", "ts", "target"]).any()
+    for target in donors["target"]:
+        col = target.replace("-", "_")
+        merged = out[out["target"] == target].merge(wide[["site_id", "ts", col]], on=["site_id", "ts"])
+        original = merged[col]
+        # Values that were present never change, and only nulls are imputed.
+        assert (merged.loc[original.notna(), "value"] == original[original.notna()]).all()
+        assert (merged.loc[merged["imputed"] == 1, col].isna()).all()
+        lo, hi = rules.loc[groups[target], "lo"], rules.loc[groups[target], "hi"]
+        filled = merged.loc[merged["imputed"] == 1, "value"]
+        assert (filled >= lo - 1e-9).all()
+        if pd.notna(hi):
+            assert (filled <= hi + 1e-9).all()

@@ -150,3 +150,45 @@ def test_bucket_merge_matches_batch_merge(spark, data_root):
     batch = (ingest.bucket_readings(spark, folder)
              .select("site_id", "device", F.col("ts").alias("window_start"), "metric", "value").toPandas())
     assert_same_rows(streamed, batch)
+
+
+def air_events_brute_force(uplinks: pd.DataFrame, profile: pd.DataFrame) -> pd.DataFrame:
+    from decimal import ROUND_HALF_EVEN, Decimal
+    docs = uplinks[uplinks["device"].fillna("").str.contains("Air")].drop_duplicates("id").copy()
+    docs["anchor"] = [ref.parse_instant(t) for t in docs["ReceivedTimeStamp"]]
+    docs = docs[docs["anchor"].notna()]
+    docs["anchor"] = docs["anchor"].dt.floor("ms")
+    samples, _ = ref.decode_rows(docs, profile)
+    s = samples.merge(docs[["id", "anchor"]], on="id")
+    s["sample_time"] = s["anchor"] - pd.to_timedelta(s["frame_clock"] - s["sample_clock"], unit="s")
+    s["bucket"] = (s["sample_time"] + pd.Timedelta(minutes=5)).dt.floor("10min")
+    s = s.sort_values(["id", "bucket", "sample_index"])
+    g = s.groupby(["site_id", "device", "id", "bucket"])
+    rows = g["sample_time"].first().rename("received").reset_index()
+    last = s.groupby(["id", "bucket", "metric"])["value"].last().unstack("metric").reset_index()
+    rows = rows.merge(last, on=["id", "bucket"], how="left")
+    metrics = ["temperature", "humidity", "CO2", "COV"]
+    for m in metrics:
+        if m not in rows.columns:
+            rows[m] = np.nan
+    rows = rows.sort_values(["site_id", "device", "bucket", "received", "id"])
+    rows[metrics] = rows.groupby(["site_id", "device"])[metrics].ffill()
+
+    def stream_round(v):
+        if pd.isna(v):
+            return None
+        return float(Decimal(repr(v * 0.01)).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN))
+
+    rows["temperature"] = [stream_round(v) for v in rows["temperature"]]
+    rows["humidity"] = [stream_round(v) for v in rows["humidity"]]
+    return rows.rename(columns={"id": "source_id"})[
+        ["source_id", "site_id", "device", "bucket", "received", *metrics]]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_air_events_match_brute_force(spark, data_root, folder):
+    up = pd.read_parquet(data_root / folder / "uplinks.parquet")
+    profile = pd.read_parquet(data_root / folder / "frame_profile.parquet")
+    expected = air_events_brute_force(up, profile)
+    actual = jobs.air_events(spark, str(data_root / folder)).toPandas()
+    assert_same_rows(actual, expected)
