@@ -49,6 +49,22 @@ def payload_is_bad(text) -> Column:
     return text.isNull() | (as_json.isNull() & as_python.isNull())
 
 
+def numeric_fields(text, fields: list[str]) -> Column:
+    """The named numeric fields of a payload as a struct of doubles, keys
+    compared case-insensitively and the later of two equal keys winning;
+    null fields where the key is absent, its value is not a number, or the
+    text is not a JSON object or Python-literal dict.
+
+    One parse straight into a fixed struct: the text is lower-cased first
+    (harmless for numbers and for the literals true, false, null and None),
+    so no map is built and no per-entry lambda runs."""
+    text = F.col(text) if isinstance(text, str) else text
+    lowered = F.regexp_replace(F.lower(text), r"([:\[,]\s*)none(?=\s*[,}\]])", "$1null")
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    parsed = F.from_json(lowered, schema, _LENIENT)
+    return F.struct(*[parsed[f].try_cast("double").alias(f) for f in fields])
+
+
 def last_field(payload: Column, field: str) -> Column:
     """Value of ``field`` in a payload map, keys compared case-insensitively;
     when several keys match, the one later in the text wins."""

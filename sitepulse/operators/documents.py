@@ -142,12 +142,12 @@ def merge_buckets(docs: DataFrame) -> DataFrame:
 
     One partial (map-side) aggregation per bucket, then an unpivot; a metric
     null in every document of the bucket has no row."""
-    payload = lower_keys(pl.parse_payload("values"))
+    payload = pl.numeric_fields("values", config.INGEST_METRICS)
     order = F.struct("event_time", "id")
     staged = docs.select("site_id", "device", "event_time", "id",
-                         tp.bucket_floor("event_time").alias("ts"),
-                         *[pl.as_number(F.try_element_at(payload, F.lit(m))).alias(m)
-                           for m in config.INGEST_METRICS])
+                         tp.bucket_floor("event_time").alias("ts"), payload.alias("_p")).select(
+        "site_id", "device", "event_time", "id", "ts",
+        *[F.col(f"_p.{m}").alias(m) for m in config.INGEST_METRICS])
     aggs = [F.max_by(m, F.when(F.col(m).isNotNull(), order)).alias(m)
             for m in config.INGEST_METRICS]
     wide = staged.groupBy("site_id", "device", "ts").agg(F.count("*").alias("n_docs"), *aggs)

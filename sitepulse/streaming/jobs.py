@@ -121,7 +121,7 @@ def meter_readings(stream: DataFrame) -> DataFrame:
     """Meter documents (device name starting 'LT') with a parseable receive
     time and their ``presentvalue`` as a number."""
     received = tp.parse_instant("ReceivedTimeStamp")
-    value = pl.as_number(pl.last_field(pl.parse_payload("values"), "presentvalue"))
+    value = pl.numeric_fields("values", ["presentvalue"])["presentvalue"]
     return (stream.filter(F.col("device").startswith("LT"))
             .select("id", "site_id", "device", received.alias("received"),
                     value.alias("presentvalue"))
@@ -187,7 +187,7 @@ def merge_stream(stream: DataFrame, lateness: str = MERGE_LATENESS) -> DataFrame
     than the watermark (greatest event time seen minus ``lateness``) when
     they arrive are dropped; a window's state is released once the
     watermark passes its end."""
-    payload = documents.lower_keys(pl.parse_payload("values"))
+    payload = pl.numeric_fields("values", config.INGEST_METRICS)
     docs = (stream.filter(F.col("device").isNotNull() & ~F.col("device").startswith("Air"))
             .withColumn("event_time", tp.event_time())
             .filter(F.col("event_time").isNotNull())
@@ -195,7 +195,7 @@ def merge_stream(stream: DataFrame, lateness: str = MERGE_LATENESS) -> DataFrame
     long = docs.select(
         "site_id", "device", "event_time", "id",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
-                                     pl.as_number(F.try_element_at(payload, F.lit(m))).alias("value"))
+                                     payload[m].alias("value"))
                             for m in config.INGEST_METRICS])).alias("m"))
     order = F.struct("event_time", "id")
     return (long.groupBy("site_id", "device", F.window("event_time", "10 minutes").alias("w"),
