@@ -17,7 +17,7 @@ from sitepulse import session as sp_session
 from sitepulse.functions import calendar
 from sitepulse.functions import timeparse as tp
 from sitepulse.operators import features, windows
-from sitepulse.operators.config_tables import each_horizon, horizon_field
+from sitepulse.operators.config_tables import each_horizon, horizon_field, horizon_specs
 from sitepulse.plans import clean as clean_plan
 from sitepulse.plans.common import Inputs
 from sitepulse.sources import store as st
@@ -88,8 +88,12 @@ def snapshot(table: DataFrame, horizons: DataFrame) -> DataFrame:
     chans = _channels(table)
     latest = table.groupBy("site_id").agg(F.max("ts").alias("t0"))
     anchors = each_horizon(latest, horizons, ("horizon", "ordinal", "minutes"))
+    longest = max((h["minutes"] for h in horizon_specs(horizons)), default=0)
+    # Only rows within the longest window of the anchor are expanded per horizon.
+    recent = (table.join(latest, "site_id")
+              .filter(F.col("ts") >= tp.plus_minutes("t0", F.lit(-longest))))
     start = tp.plus_minutes("t0", -F.col("minutes"))
-    window_rows = (table.join(anchors, "site_id")
+    window_rows = (each_horizon(recent, horizons, ("horizon", "minutes"))
                    .filter((F.col("ts") >= start) & (F.col("ts") <= F.col("t0"))))
     aggs = []
     for c in chans:
