@@ -158,3 +158,44 @@ def test_impute_from_donors_properties(spark, data_root):
         assert (filled >= lo - 1e-9).all()
         if pd.notna(hi):
             assert (filled <= hi + 1e-9).all()
+
+
+def _numeric_text_equal(a, b):
+    try:
+        return float(a) == pytest.approx(float(b))
+    except (TypeError, ValueError):
+        return a == b
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_project_payloads(spark, data_root, folder):
+    expected = ref.project_payloads(load(data_root, folder, "uplinks")).set_index("id")
+    actual = ingest.typed_payloads(spark, str(data_root / folder)).toPandas().set_index("id")
+    assert set(actual.index) == set(expected.index)
+    actual = actual.loc[expected.index]
+    for c in ref.NUMERIC_FIELDS + ["site_id", "device", "family", "_ts"]:
+        a, e = actual[c], expected[c]
+        same = (a.isna() & e.isna()) | (a == e)
+        assert same.all(), (c, actual[~same][c].head(), expected[~same][c].head())
+    for c in ref.TEXT_FIELDS:
+        for a, e in zip(actual[c], expected[c]):
+            assert (a is None and e is None) or _numeric_text_equal(a, e), (c, a, e)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_canonicalize_metrics(spark, data_root, folder):
+    expected = ref.canonicalize(load(data_root, folder, "uplinks"))
+    actual = ingest.channel_values(spark, str(data_root / folder)).toPandas()
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flatten_payloads(spark, data_root, folder):
+    expected = ref.flatten(load(data_root, folder, "uplinks"))
+    actual = ingest.payload_fields(spark, str(data_root / folder)).toPandas()
+    key = ["id", "field"]
+    assert not actual.duplicated(key).any()
+    merged = actual.merge(expected, on=key, how="outer", suffixes=("", "_e"), indicator=True)
+    assert (merged["_merge"] == "both").all(), merged[merged["_merge"] != "both"].head()
+    for a, e in zip(merged["value_text"], merged["value_text_e"]):
+        assert (a is None and e is None) or _numeric_text_equal(a, e), (a, e)
