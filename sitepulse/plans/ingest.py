@@ -16,11 +16,16 @@ from sitepulse import session as sp_session
 from sitepulse.functions import payload as pl
 from sitepulse.functions import timeparse as tp
 from sitepulse.operators import documents
+from sitepulse.operators.config_tables import broadcast_if_bounded
 from sitepulse.plans import air as air_plan
 from sitepulse.plans.common import Inputs
 from sitepulse.sources import store as st
 
 
+# About 50 bytes per mark: a broadcast of at most ~25 MB.
+MAX_BROADCAST_MARKS = 500_000
+
+
 def batch_documents(docs: DataFrame) -> DataFrame:
     """Non-Air documents of the batch path (device named, not starting 'Air')."""
     return docs.filter(F.col("device").isNotNull() & ~F.col("device").startswith("Air"))
@@ -34,9 +39,12 @@ def after_marks(rows: DataFrame, marks: DataFrame, ts: str = "ts") -> DataFrame:
     """Keep rows whose bucket is after their device's mark: strictly after,
     or at or after it for Air devices; devices without a mark keep all.
 
-    The marks table has one row per device; the join lets adaptive execution
-    broadcast it when it is small and shuffle otherwise."""
-    m = marks.select("site_id", "device", F.col("last_ts").alias("_mark"))
+    The marks table has one row per device. Up to ``MAX_BROADCAST_MARKS``
+    devices it is broadcast, so documents are never shuffled by device (one
+    chatty device would otherwise fill one task); beyond that the join
+    shuffles and adaptive execution splits the skewed device."""
+    m = broadcast_if_bounded(marks.select("site_id", "device", F.col("last_ts").alias("_mark")),
+                             MAX_BROADCAST_MARKS)
     keep = (F.col("_mark").isNull()
             | (F.col(ts) > F.col("_mark"))
             | (F.col("device").startswith("Air") & (F.col(ts) >= F.col("_mark"))))

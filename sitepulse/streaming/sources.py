@@ -20,6 +20,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def landing_stream(spark: SparkSession, landing_dir: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """JSON-lines documents landing under ``landing_dir`` (any depth, e.g.
+    ``{day}/{hour}/*.json``) as a stream with the fixed uplink schema; a line
+    that does not parse yields a row of nulls except ``id``-less store
+    fields, which the jobs route to their rejects."""
+    reader = (spark.readStream.schema(tables.UPLINK_SCHEMA).option("mode", "PERMISSIVE")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(landing_dir)
+
+
 def uplink_stream(spark: SparkSession, source_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The uplink table of ``source_dir`` as a stream with the fixed schema.
