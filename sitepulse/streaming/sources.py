@@ -23,9 +23,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def landing_stream(spark: SparkSession, landing_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """JSON-lines documents landing under ``landing_dir`` (any depth, e.g.
-    ``{day}/{hour}/*.json``) as a stream with the fixed uplink schema; a line
-    that does not parse yields a row of nulls except ``id``-less store
-    fields, which the jobs route to their rejects."""
+    ``{day}/{hour}/*.json``) as a stream with the fixed uplink schema. A line
+    that does not parse becomes a row without an ``id``, which
+    :func:`distinct_stream` drops."""
     reader = (spark.readStream.schema(tables.UPLINK_SCHEMA).option("mode", "PERMISSIVE")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json"))
     if max_files_per_trigger:
@@ -51,7 +51,8 @@ def uplink_stream(spark: SparkSession, source_dir: str,
 def distinct_stream(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a document id. State is bounded: an id is
     remembered until the arrival watermark passes its store write time."""
-    return (stream.withColumn("_arrival", F.timestamp_seconds("_ts"))
+    return (stream.filter(F.col("id").isNotNull())
+            .withColumn("_arrival", F.timestamp_seconds("_ts"))
             .withWatermark("_arrival", DEDUP_DELAY)
             .dropDuplicatesWithinWatermark(["id"]))
 
