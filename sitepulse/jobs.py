@@ -52,6 +52,7 @@ JOBS = {
     "mask_out_of_range": clean.masked_history,
     "merge_buckets": ingest.bucket_readings,
     "meter_intervals": clean.meter_intervals,
+    "meter_resets": clean.meter_resets,
     "model_calendar": clean.model_calendar,
     "normalize_timezone": clean.normalized_timezone,
     "pad_or_cap_stale": clean.padded_air,

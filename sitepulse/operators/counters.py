@@ -62,6 +62,17 @@ def segments(kept: DataFrame) -> DataFrame:
     return kept.withColumn("_drop", drop).withColumn("seg_id", F.sum("_drop").over(past)).drop("_drop")
 
 
+def resets(kept: DataFrame) -> DataFrame:
+    """Counter resets among kept meter rows: each row whose counter is below
+    the previous kept row's, with both counters and the new segment number."""
+    w = Window.partitionBy("site_id").orderBy("ts")
+    staged = segments(kept).withColumn("counter_before", F.lag("counter").over(w)) \
+        .withColumn("ts_before", F.lag("ts").over(w))
+    return (staged.filter(F.col("counter") < F.col("counter_before"))
+            .select("site_id", F.col("ts").alias("reset_ts"), "ts_before", "counter_before",
+                    F.col("counter").alias("counter_after"), "seg_id"))
+
+
 def deltas_backward(readings: DataFrame, keys: list[str], ts: str = "ts",
                     value: str = "value") -> DataFrame:
     """Consumption and whole seconds since the previous non-null reading of

@@ -205,6 +205,12 @@ def meter_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return counters.segments(kept).select("site_id", "ts", "counter", "seg_id")
 
 
+def meter_resets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each meter reset (a replaced or restarted meter) per site, with the
+    counters around it, for meter replacement audits."""
+    return counters.resets(spike_filtered(spark, source_dir).select("site_id", "ts", "counter"))
+
+
 def approx_spike_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-site spike threshold from a bounded-error quantile sketch."""
     intervals = counters.meter_intervals(_meter(Inputs(spark, source_dir)))

@@ -240,3 +240,11 @@ def test_impute_clamps_and_requires_donors(spark, tmp_path):
     assert got[1] is None and got[2] is None
     kept = [r["Air_05-01_CO2"] for r in out.collect()[:len(train)]]
     assert kept == [t[0] for t in train]
+
+
+def test_meter_resets_example(spark):
+    rows = [("s1", at(i * 10), float(c)) for i, c in enumerate([100, 102, 5, 57, 20])]
+    kept = spark.createDataFrame(rows, "site_id string, ts timestamp, counter double")
+    out = counters.resets(kept).orderBy("reset_ts").collect()
+    assert [(r.reset_ts, r.counter_before, r.counter_after, r.seg_id) for r in out] == [
+        (at(20), 102.0, 5.0, 1), (at(40), 57.0, 20.0, 2)]
