@@ -314,9 +314,12 @@ def padding_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     an audit table without repeating a recorded run."""
     from sitepulse.sources import store as st
     runs = quality.padding_runs(_padded(Inputs(spark, source_dir)))
+    runs = sp_session.cut_lineage(runs, spark, "padding-runs")
     path = sp_session.scratch_path(spark, "padding-audit")
+    # A rerun appends nothing: runs already recorded are kept as they are.
     st.append_new_keys(spark, path, runs, ["site_id", "start_ts", "end_ts"], exists=False)
-    return runs.select("site_id", "start_ts", "end_ts", "n_rows", "reason")
+    st.append_new_keys(spark, path, runs, ["site_id", "start_ts", "end_ts"], exists=True)
+    return spark.read.parquet(path).select("site_id", "start_ts", "end_ts", "n_rows", "reason")
 
 
 def local_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

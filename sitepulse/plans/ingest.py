@@ -154,9 +154,9 @@ def readings_after_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     return after_marks(rows, inp.marks)
 
 
-def upserted_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored history with merged non-Air buckets upserted cell by cell;
-    only the touched dates are rewritten."""
+def _upsert_merged(spark: SparkSession, source_dir: str) -> tuple[st.ReadingStore, st.MarkStore]:
+    """Stores seeded from the folder, with the merged non-Air buckets upserted
+    (touched dates only) and the marks overwritten after the commit."""
     inp = Inputs(spark, source_dir)
     root = sp_session.scratch_path(spark, "upsert")
     readings = st.ReadingStore.create(spark, f"{root}/history", inp.history)
@@ -165,18 +165,22 @@ def upserted_history(spark: SparkSession, source_dir: str) -> DataFrame:
         "site_id", "device", "metric", "ts", "value")
     staged = sp_session.cut_lineage(new, spark, "upsert-new")
     readings.upsert(staged)
-    marks.advance(staged.select("site_id", "device", "ts"))
+    marks.advance(readings.read().select("site_id", "device", "ts"))
+    return readings, marks
+
+
+def upserted_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored history with merged non-Air buckets upserted cell by cell;
+    only the touched dates are rewritten."""
+    readings, _ = _upsert_merged(spark, source_dir)
     return readings.read()
 
 
 def new_marks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Marks after upserting the merged buckets: latest committed bucket per
-    device, never behind the stored mark."""
-    inp = Inputs(spark, source_dir)
-    new = documents.merge_buckets(batch_documents(inp.timed_documents)).select(
-        "site_id", "device", "metric", "ts", "value")
-    merged = st.merge_readings(inp.history, st.dedupe_new(new))
-    return st.advance_marks(inp.marks, merged)
+    """The marks written after upserting the merged buckets: latest committed
+    bucket per device, never behind the stored mark."""
+    _, marks = _upsert_merged(spark, source_dir)
+    return marks.read()
 
 
 def ingest_readings(spark: SparkSession, source_dir: str) -> DataFrame:

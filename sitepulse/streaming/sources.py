@@ -33,8 +33,13 @@ def landing_stream(spark: SparkSession, landing_dir: str,
     return reader.json(landing_dir)
 
 
+# Files per micro-batch: bounds how many rows one device contributes to one
+# call of a per-device state handler.
+MAX_FILES_PER_TRIGGER = 64
+
+
 def uplink_stream(spark: SparkSession, source_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The uplink table of ``source_dir`` as a stream with the fixed schema.
 
     A table stored as a folder of files is streamed file by file; a table
