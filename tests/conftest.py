@@ -6,15 +6,17 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+from importlib import import_module
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from pyspark.sql import SparkSession  # noqa: E402
-
-from sitepulse import session  # noqa: E402
+# The package is imported from this checkout, wherever pytest is started.
+ROOT = str(Path(__file__).resolve().parents[1])
+if ROOT not in sys.path:
+    sys.path.insert(0, ROOT)
+session = import_module("sitepulse.session")
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import reference_pandas as ref
+import brute_force as ref
 from compare import assert_same_rows
 from sitepulse.plans import air, ingest
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pandas as pd
 
-import reference_pandas as ref
+import brute_force as ref
 from sitepulse.sources import landing
 
 
