@@ -59,3 +59,41 @@ def test_repeated_refresh_adds_nothing(spark, sf_dir):
     stored = spark.read.parquet(stores.datasets)
     assert stored.groupBy("site_id", "horizon", "t0").count().filter("count > 1").count() == 0
     assert spark.read.parquet(stores.snapshot).count() == 49
+
+
+
+def test_refresh_stream_resumes(spark, data_root):
+    from test_streaming import landing, split_feed
+    from sitepulse.sources import store as st
+    from sitepulse.streaming import sources
+    folder = str(data_root / "sf0.001")
+    inp = Inputs(spark, folder)
+
+    # One refresh over every document at once.
+    whole = refresh.Stores(sp_session.scratch_path(spark, "whole"))
+    r1, m1 = refresh.initialize(spark, whole, inp.history, inp.marks)
+    good, _ = documents.split_event_time(inp.documents)
+    refresh.run_once(spark, good, inp.frame_profile, inp.horizons, inp.range_rules, None,
+                     r1, m1, whole, "all")
+
+    # The same feed landing in two parts, the refresh stream stopped in between,
+    # then started once more with nothing new.
+    parts = split_feed(spark, data_root, "sf0.001", 2)
+    stores = refresh.Stores(sp_session.scratch_path(spark, "streamed"))
+    refresh.initialize(spark, stores, inp.history, inp.marks)
+    cp = sp_session.scratch_path(spark, "refresh-cp")
+    sizes = []
+    src = None
+    for upto in (1, 2, 2):
+        src = landing(spark, parts[:upto], src)
+        query = refresh.start_refresh(sources.uplink_stream(spark, src), stores, inp.frame_profile,
+                                      inp.horizons, inp.range_rules, None, cp)
+        query.trigger(availableNow=True).start().awaitTermination()
+        sizes.append((st.ReadingStore(spark, stores.history).read().count(),
+                      spark.read.parquet(stores.datasets).count()))
+    assert sizes[1] == sizes[2]
+    # Marks only move forward to the newest committed bucket, however the feed was split.
+    assert sorted(m1.read().collect()) == sorted(st.MarkStore(spark, stores.marks).read().collect())
+    stored = spark.read.parquet(stores.datasets)
+    assert stored.groupBy("site_id", "horizon", "t0").count().filter("count > 1").count() == 0
+    assert spark.read.parquet(stores.snapshot).count() == 49

@@ -38,14 +38,18 @@ def split_feed(spark, data_root, folder, parts: int) -> list[str]:
     return dirs
 
 
-def landing(spark, dirs: list[str]) -> str:
-    """A folder whose uplink table holds the files of ``dirs``."""
-    target = Path(tempfile.mkdtemp(prefix="landing-")) / "uplinks.parquet"
-    target.mkdir()
+def landing(spark, dirs: list[str], folder: str | None = None) -> str:
+    """A folder whose uplink table holds the files of ``dirs``; given an
+    existing ``folder``, the files not there yet land in it."""
+    root = Path(folder) if folder else Path(tempfile.mkdtemp(prefix="landing-"))
+    target = root / "uplinks.parquet"
+    target.mkdir(exist_ok=True)
     for i, d in enumerate(dirs):
         for f in Path(d, "uplinks.parquet").glob("*.parquet"):
-            (target / f"{i:03d}-{f.name}").symlink_to(f)
-    return str(target.parent)
+            link = target / f"{i:03d}-{f.name}"
+            if not link.exists():
+                link.symlink_to(f)
+    return str(root)
 
 
 def run_twice(spark, data_root, folder, start, read):
@@ -57,7 +61,7 @@ def run_twice(spark, data_root, folder, start, read):
     q = start(sources.uplink_stream(spark, first, max_files_per_trigger=1), f"{root}/out",
               f"{root}/cp").trigger(availableNow=True).start()
     q.awaitTermination()
-    full = landing(spark, dirs)
+    full = landing(spark, dirs, first)
     q = start(sources.uplink_stream(spark, full, max_files_per_trigger=1), f"{root}/out",
               f"{root}/cp").trigger(availableNow=True).start()
     q.awaitTermination()
