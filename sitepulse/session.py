@@ -23,6 +23,19 @@ JOB_SETTINGS = {
 }
 
 
+# Starting points for a large cluster, applied by build_session only where the
+# cluster configuration leaves them unset. Shuffles start wide and adaptive
+# execution merges small partitions towards the advisory size, so a stage
+# neither spills for lack of partitions nor runs thousands of empty tasks.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "2048",
+}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in JOB_SETTINGS.items():
@@ -50,6 +63,11 @@ def build_session(master: str | None = None, app_name: str = "sitepulse",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        conf = spark.sparkContext.getConf()
+        for key, value in CLUSTER_DEFAULTS.items():
+            if not conf.contains(key) and not (key == "spark.sql.shuffle.partitions" and shuffle_partitions):
+                spark.conf.set(key, value)
     if checkpoint_dir and not checkpoint_root(spark, required=False):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
