@@ -41,6 +41,26 @@ def parse_payload(text) -> Column:
     return F.coalesce(as_json, as_python, F.create_map().cast(TEXT_MAP))
 
 
+# A top-level ``"key": number`` pair (either quote style) and its groups: the
+# key and the number exactly as written.
+_NUMBER_PAIR = (r"""["']((?:[^"'\\]|\\.)*)["']\s*:\s*"""
+                r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*(?=[,}])")
+
+
+def parse_payload_text(text) -> Column:
+    """As :func:`parse_payload`, with numbers kept as written in the text
+    (the JSON reader re-renders them, e.g. ``10268000.0`` as ``1.0268E7``).
+
+    The written form comes from the pairs ``key: number`` found in the text;
+    among equal keys the later one wins, as in the parsed map."""
+    text = F.col(text) if isinstance(text, str) else text
+    parsed = parse_payload(text)
+    written = F.map_from_arrays(F.regexp_extract_all(text, F.lit(_NUMBER_PAIR), 1),
+                                F.regexp_extract_all(text, F.lit(_NUMBER_PAIR), 2))
+    return F.transform_values(parsed, lambda k, v: F.coalesce(
+        F.when(v.try_cast("double").isNotNull(), F.try_element_at(written, k)), v))
+
+
 def payload_is_bad(text) -> Column:
     """True when the payload text is null or parses as neither form."""
     text = F.col(text) if isinstance(text, str) else text

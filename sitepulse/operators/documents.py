@@ -90,7 +90,7 @@ def flatten_fields(docs: DataFrame) -> DataFrame:
     """One row per document field: ``values_<key>`` (key lower-cased outside
     Air) and ``metadata_<key>``, nested metadata objects opened one level as
     ``metadata_<key>.<sub>``. Row-local: no shuffle."""
-    parsed = pl.parse_payload("values")
+    parsed = pl.parse_payload_text("values")
     values = F.when(F.coalesce(F.col("device").startswith("Air"), F.lit(False)), parsed) \
         .otherwise(lower_keys(parsed))
     value_fields = F.transform(F.map_entries(values), lambda e: F.struct(

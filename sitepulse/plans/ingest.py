@@ -90,7 +90,7 @@ def raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def payload_maps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's ``values`` text as a key-value map."""
     inp = Inputs(spark, source_dir)
-    return inp.documents.select("id", pl.parse_payload("values").alias("payload"))
+    return inp.documents.select("id", pl.parse_payload_text("values").alias("payload"))
 
 
 def device_families(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def normalize(stream: DataFrame) -> DataFrame:
         stable_event_id(F.col("id")).alias("event_id"), F.col("id").alias("source_id"),
         "site_id", "device", "family", "deveui", received.alias("received"),
         tp.bucket_nearest(received).alias("round_ts"),
-        family_payload(F.col("family"), pl.parse_payload("values")).alias("payload"))
+        family_payload(F.col("family"), pl.parse_payload_text("values")).alias("payload"))
 
 
 def start_normalize(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:

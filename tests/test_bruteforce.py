@@ -86,6 +86,7 @@ def test_parse_payloads(spark, data_root, folder):
     assert set(actual) == set(up["id"])
     for rec in up.to_dict("records"):
         expected = ref.parse_payload(rec["values"])
+        written = ref.written_numbers(rec["values"])
         got = actual[rec["id"]]
         assert set(got) == set(expected), (rec["values"], got)
         for k, v in expected.items():
@@ -94,7 +95,7 @@ def test_parse_payloads(spark, data_root, folder):
             elif isinstance(v, bool):
                 assert got[k] == str(v).lower()
             elif isinstance(v, (int, float)):
-                assert float(got[k]) == pytest.approx(float(v))
+                assert got[k] == written[k], (rec["values"], got[k])
             else:
                 assert got[k] == v
 
