@@ -47,18 +47,26 @@ _NUMBER_PAIR = (r"""["']((?:[^"'\\]|\\.)*)["']\s*:\s*"""
                 r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*(?=[,}])")
 
 
+# Numbers the JSON reader renders differently from their usual written form:
+# eight or more integer digits, an exponent, a trailing zero after the point,
+# or a magnitude below 0.001.
+_RERENDERED = r"[0-9]{8}|[0-9][eE][+-]?[0-9]|\.[0-9]*0\s*[,}]|0\.00[0-9]"
+
+
 def parse_payload_text(text) -> Column:
     """As :func:`parse_payload`, with numbers kept as written in the text
     (the JSON reader re-renders them, e.g. ``10268000.0`` as ``1.0268E7``).
 
     The written form comes from the pairs ``key: number`` found in the text;
-    among equal keys the later one wins, as in the parsed map."""
+    among equal keys the later one wins, as in the parsed map. Only texts
+    holding a number the reader would re-render take this slower path."""
     text = F.col(text) if isinstance(text, str) else text
     parsed = parse_payload(text)
     written = F.map_from_arrays(F.regexp_extract_all(text, F.lit(_NUMBER_PAIR), 1),
                                 F.regexp_extract_all(text, F.lit(_NUMBER_PAIR), 2))
-    return F.transform_values(parsed, lambda k, v: F.coalesce(
+    kept = F.transform_values(parsed, lambda k, v: F.coalesce(
         F.when(v.try_cast("double").isNotNull(), F.try_element_at(written, k)), v))
+    return F.when(F.coalesce(text.rlike(_RERENDERED), F.lit(False)), kept).otherwise(parsed)
 
 
 def payload_is_bad(text) -> Column:

@@ -90,12 +90,13 @@ def normalize(stream: DataFrame) -> DataFrame:
     Rows whose receive time does not parse keep a null ``received``."""
     family = documents.family_of()
     received = tp.parse_instant("ReceivedTimeStamp")
-    routed = stream.withColumn("family", family).filter(F.col("family").isNotNull())
+    routed = (stream.withColumn("family", family).filter(F.col("family").isNotNull())
+              .withColumn("_payload", pl.parse_payload_text("values")))
     return routed.select(
         stable_event_id(F.col("id")).alias("event_id"), F.col("id").alias("source_id"),
         "site_id", "device", "family", "deveui", received.alias("received"),
         tp.bucket_nearest(received).alias("round_ts"),
-        family_payload(F.col("family"), pl.parse_payload_text("values")).alias("payload"))
+        family_payload(F.col("family"), F.col("_payload")).alias("payload"))
 
 
 def start_normalize(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
