@@ -47,3 +47,20 @@ def test_csv_history_import(spark, tmp_path):
     assert got == sorted([("Desk_05-01", "temperature", 21.5, None), ("Desk_05-01", "occupancy", 2.0, None),
                           ("Desk_05-01", "occupancy", 0.0, None), ("Light_05-01", "light_status", None, "on")])
     assert set(out["site_id"]) == {"s1"}
+
+
+def test_landing_stream_matches_table_stream(spark, data_root, tmp_path):
+    from sitepulse.streaming import jobs, sources
+    up = pd.read_parquet(data_root / "sf0.001" / "uplinks.parquet")
+    folder = tmp_path / "landing" / "2025-10-26" / "16"
+    folder.mkdir(parents=True)
+    with open(folder / "part-0.json", "w") as f:
+        for r in up.to_dict("records"):
+            f.write(json.dumps({k: (None if pd.isna(v) else v) for k, v in r.items()}) + "\n")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    query = jobs.start_normalize(sources.landing_stream(spark, str(tmp_path / "landing")), out, cp)
+    query.trigger(availableNow=True).start().awaitTermination()
+    got = sources.BatchTable(spark, f"{out}/events").read(jobs.NORMALIZED_SCHEMA).drop("batch")
+    expected = jobs.normalized_events(spark, str(data_root / "sf0.001"))
+    key = ["source_id", "event_id", "family", "round_ts"]
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
