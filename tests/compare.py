@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -63,3 +65,15 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float =
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for ra, re in zip(a, e):
         assert all(_close(x, y, tol) for x, y in zip(ra, re)), f"row differs:\n{ra}\n{re}"
+
+
+def present_folders(*names: str) -> list[str]:
+    """The named table folders that exist under TEST_DATA_DIR (the small
+    folder with nulls and repeated keys may be absent)."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return [n for n in names if (root / n).is_dir()]
+
+
+def odd_or_smallest() -> str:
+    """The folder with nulls and repeated keys when present, else sf0.001."""
+    return (present_folders("odd") or ["sf0.001"])[0]

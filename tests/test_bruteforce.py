@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force as ref
-from compare import assert_same_rows
+from compare import assert_same_rows, odd_or_smallest, present_folders
 from sitepulse.plans import air, ingest
 
-FOLDERS = ["odd", "sf0.001"]
+FOLDERS = present_folders("odd", "sf0.001")
 
 
 def load(data_root, folder, table):
@@ -127,7 +127,7 @@ def test_air_series(spark, data_root, folder):
 
 
 def test_event_ids_are_stable_and_distinct(spark, data_root):
-    src = str(data_root / "odd")
+    src = str(data_root / odd_or_smallest())
     a = ingest.event_ids(spark, src).toPandas()
     b = ingest.event_ids(spark, src).toPandas()
     assert not a.duplicated(["id", "bucket"]).any()

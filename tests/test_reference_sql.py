@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, present_folders
 from sitepulse.jobs import JOBS
 from sitepulse.plans.reference import reference_sql
 
@@ -26,7 +26,7 @@ def run_sql(folder: str, sql: str):
     return con.sql(sql).df()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", present_folders("sf0.01", "odd"))
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, data_root, name, folder):
     src = str(data_root / folder)

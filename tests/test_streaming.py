@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force as ref
-from compare import assert_same_rows
+from compare import assert_same_rows, odd_or_smallest
 from sitepulse.plans.common import Inputs
 from sitepulse.streaming import jobs, sources, state
 
@@ -68,7 +68,7 @@ def run_twice(spark, data_root, folder, start, read):
     return read(f"{root}/out")
 
 
-@pytest.mark.parametrize("folder", ["odd"])
+@pytest.mark.parametrize("folder", [odd_or_smallest()])
 def test_normalize_resumes_without_loss_or_repeats(spark, data_root, folder):
     once = jobs.normalized_events(spark, str(data_root / folder)).toPandas()
     resumed = run_twice(spark, data_root, folder, jobs.start_normalize,
@@ -107,7 +107,7 @@ def meter_brute_force(uplinks: pd.DataFrame) -> pd.DataFrame:
 
 
 def test_meter_consumption_matches_brute_force(spark, data_root):
-    folder = data_root / "odd"
+    folder = data_root / odd_or_smallest()
     expected = meter_brute_force(pd.read_parquet(folder / "uplinks.parquet"))
     actual = jobs.meter_consumption(spark, str(folder)).toPandas()
     assert_same_rows(actual, expected)
@@ -115,8 +115,8 @@ def test_meter_consumption_matches_brute_force(spark, data_root):
 
 def test_meter_consumption_resumes(spark, data_root):
     cols = ["source_id", "site_id", "device", "received", "presentvalue", "consumption", "duration_s"]
-    once = jobs.meter_consumption(spark, str(data_root / "odd")).toPandas()
-    resumed = run_twice(spark, data_root, "odd", jobs.start_meter_consumption,
+    once = jobs.meter_consumption(spark, str(data_root / odd_or_smallest())).toPandas()
+    resumed = run_twice(spark, data_root, odd_or_smallest(), jobs.start_meter_consumption,
                         lambda out: spark.read.schema(state.METER_OUTPUT).parquet(out).toPandas())
     assert resumed["source_id"].is_unique
     late_ids = set(resumed.loc[resumed["late"] == 1, "source_id"])
@@ -132,10 +132,10 @@ def test_meter_consumption_resumes(spark, data_root):
 
 
 def test_air_events_resume(spark, data_root):
-    once = jobs._air_events(spark, str(data_root / "odd")).drop("batch").toPandas()
-    resumed = run_twice(spark, data_root, "odd",
+    once = jobs._air_events(spark, str(data_root / odd_or_smallest())).drop("batch").toPandas()
+    resumed = run_twice(spark, data_root, odd_or_smallest(),
                         lambda s, out, cp: jobs.start_air_events(
-                            s, Inputs(spark, str(data_root / "odd")).frame_profile, out, cp),
+                            s, Inputs(spark, str(data_root / odd_or_smallest())).frame_profile, out, cp),
                         lambda out: sources.BatchTable(spark, f"{out}/events")
                         .read(None).drop("batch").toPandas())
     assert not resumed.duplicated(["source_id", "bucket"]).any()
@@ -149,7 +149,7 @@ def test_air_events_resume(spark, data_root):
 
 def test_bucket_merge_matches_batch_merge(spark, data_root):
     from sitepulse.plans import ingest
-    folder = str(data_root / "odd")
+    folder = str(data_root / odd_or_smallest())
     streamed = jobs.bucket_merge(spark, folder).toPandas()
     batch = (ingest.bucket_readings(spark, folder)
              .select("site_id", "device", F.col("ts").alias("window_start"), "metric", "value").toPandas())
@@ -189,7 +189,7 @@ def air_events_brute_force(uplinks: pd.DataFrame, profile: pd.DataFrame) -> pd.D
         ["source_id", "site_id", "device", "bucket", "received", *metrics]]
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder", sorted({odd_or_smallest(), "sf0.01"}))
 def test_air_events_match_brute_force(spark, data_root, folder):
     up = pd.read_parquet(data_root / folder / "uplinks.parquet")
     profile = pd.read_parquet(data_root / folder / "frame_profile.parquet")
