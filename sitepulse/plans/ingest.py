@@ -8,7 +8,10 @@ then upsert only the touched dates and move the marks last."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse import config
@@ -65,14 +68,33 @@ def new_readings(spark: SparkSession, docs: DataFrame, profile: DataFrame,
     return non_air.unionByName(air_plan.air_readings(series))
 
 
+log = logging.getLogger(__name__)
+
+
+def record_run(spark: SparkSession, readings: st.ReadingStore, staged: DataFrame,
+               observed: Observation) -> None:
+    """Log the rows an ingest run committed and its newest bucket (observed
+    while staging, no extra pass), and append the run's rows per device and
+    year to ``<history>_runs``."""
+    metrics = observed.get
+    log.info("ingest committed %s rows, newest bucket %s", metrics.get("rows"), metrics.get("last_ts"))
+    run_id = uuid.uuid4().hex[:12]
+    (staged.groupBy("site_id", "device", F.year("ts").alias("year")).agg(F.count("*").alias("rows"))
+     .withColumn("run_id", F.lit(run_id)).withColumn("last_ts", F.lit(metrics.get("last_ts")).cast("timestamp"))
+     .write.mode("append").parquet(f"{readings.path}_runs"))
+
+
 def ingest_into(spark: SparkSession, docs: DataFrame, profile: DataFrame,
                 readings: st.ReadingStore, marks: st.MarkStore,
                 rejects_dir: str | None = None) -> DataFrame:
     """Ingest timed documents into the stores; returns the committed history."""
     rows = new_readings(spark, docs, profile, marks.read(), rejects_dir=rejects_dir)
+    observed = Observation("ingest")
+    rows = rows.observe(observed, F.count(F.lit(1)).alias("rows"), F.max("ts").alias("last_ts"))
     staged = sp_session.cut_lineage(rows, spark, "ingest-new")
     readings.upsert(staged)
     marks.advance(staged.select("site_id", "device", "ts"))
+    record_run(spark, readings, staged, observed)
     return readings.read()
 
 
