@@ -3,14 +3,16 @@ tables, forecasting training sets and a serving snapshot.
 
 Layout:
 
-* ``sitepulse.sources``   - table readers with explicit schemas and the sinks
-  (partitioned reading store, append-only datasets, snapshot publisher).
+* ``sitepulse.sources``   - table readers with explicit schemas, hourly JSON
+  landing folders and per-device CSV imports, and the stores (partitioned
+  reading history, versioned marks, append-only datasets).
 * ``sitepulse.functions`` - column expressions: time parsing and buckets,
   payload parsing, calendars, channel naming.
 * ``sitepulse.operators`` - ``DataFrame -> DataFrame`` building blocks
   (frame decoding, as-of matching, fills, counters, quality checks, features).
 * ``sitepulse.plans``     - end-to-end batch jobs over a directory of tables.
 * ``sitepulse.streaming`` - Structured Streaming jobs over the uplink feed.
+* ``sitepulse.jobs``      - every job by name; ``python -m sitepulse`` runs one.
 """
 
 import sys
