@@ -35,7 +35,7 @@ GROUPS = 64
 # depends on the lengths, so a plan is made for each and the best one is used.
 BORDERS = (1 / 8, 1 / 4, 1 / 2)
 # Words whose tokens a task remembers at a time.
-REMEMBERED = 200_000
+REMEMBERED = 800_000
 # Unicode white space, on which the tokenizer never joins words. str.split()
 # also splits on the four separators 0x1C-0x1F, which the tokenizer keeps.
 _SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
