@@ -36,9 +36,11 @@ GROUPS = 64
 BORDERS = (1 / 8, 1 / 4, 1 / 2)
 # Words whose tokens a task remembers at a time.
 REMEMBERED = 800_000
+_MARKS = ".,;:!?$%&*#"
+_KEPT = re.compile("[\x1c-\x1f]")
 # Unicode white space, on which the tokenizer never joins words. str.split()
 # also splits on the four separators 0x1C-0x1F, which the tokenizer keeps.
-_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 class WordTokens(dict):
@@ -49,17 +51,31 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(model)
 
     def ids(self, text: str) -> bytes:
-        words = text.split() if not re.search("[\x1c-\x1f]", text) else [w for w in _SPACE.split(text) if w]
+        words = text.split() if not _KEPT.search(text) else [w for w in _SPACE.split(text) if w]
         missing = [w for w in dict.fromkeys(words) if w not in self]
-        if len(self) + len(missing) > REMEMBERED:
+        if len(self) + 2 * len(missing) > REMEMBERED:
             self.clear()
             missing = list(dict.fromkeys(words))
-        for first in range(0, len(missing), 10_000):
-            part = missing[first:first + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
+        if missing:
+            self.learn(missing)
         return b"".join([self[w] for w in words])
 
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words. Letters and the marks after them are separate tokens
+        and case is ignored, so "Word," costs nothing once "word" is known."""
+        parts = []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            parts.append((letters.lower() if letters.isascii() else letters, word[len(letters):])
+                         if letters.isalpha() and letters.lower().isalpha() else (word, ""))
+        new = [p for p in dict.fromkeys(p for both in parts for p in both) if p and p not in self]
+        for first in range(0, len(new), 10_000):
+            some = new[first:first + 10_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self[part] = np.array(found.ids, "<u4").tobytes()
+        for word, (letters, marks) in zip(words, parts, strict=True):
+            self[word] = self[letters] + self[marks] if marks and letters else self[letters or marks]
+
 
 def _pieces(model: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
