@@ -15,6 +15,7 @@ from sitepulse.llm import (
     fingerprints,
     html_text,
     language_model,
+    lines,
     mixing,
     near_dedup,
     nearest,
@@ -66,6 +67,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return lines.without_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "text", "n_lines", "n_removed")
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it."""
     return fingerprints.edited_fingerprints(read_table(spark, folder, "documents"))
