@@ -2,12 +2,13 @@
 
 Items that share a key may be similar. Comparing all of them would grow with
 the square of a key's size, so items are first compared with one of the key's
-items only. That joins nearly all members of a large group of copies. What is
-still apart under a shared key is then compared with the rest, so no link
-between two groups is missed."""
+items only, twice with another item. That joins nearly all members of a large
+group of copies. What is still apart under a shared key is then compared with
+the rest, so no link between two groups is missed."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,27 @@ from sitepulse.llm.components import components
 from sitepulse.llm.storage import stored
 
 
+ROUNDS = 2
+
+
+def differing(a: Callable[[str], Column], b: Callable[[str], Column], names: list[str], bits: int) -> Column:
+    """In how many positions of ``bits`` bits two packed signatures differ."""
+    total = F.lit(0)
+    lowest = sum(1 << at for at in range(0, 64, bits))
+    for name in names:
+        x, step = a(name).bitwiseXOR(b(name)), bits // 2
+        while step:  # gathers a position's bits in its lowest one
+            x, step = x.bitwiseOR(F.shiftrightunsigned(x, step)), step // 2
+        total = total + F.bit_count(x.bitwiseAND(F.lit(lowest)))
+    return total
+
+
+def most_differing(positions: int, bits: int, percent: int, deviations: float = 3.3) -> int:
+    """The most positions in which nearly all pairs with ``percent`` % in common differ."""
+    chance = (1 - percent / 100) * (1 - 0.5**bits)
+    return round(positions * chance + deviations * math.sqrt(positions * chance * (1 - chance)))
+
+
 def linked_groups(items: DataFrame, keys: Callable[[DataFrame], DataFrame],
                   near: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
                   confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -27,6 +49,7 @@ def linked_groups(items: DataFrame, keys: Callable[[DataFrame], DataFrame],
     near: whether two items that share a key can be similar, from the columns
         of each; it must hold for all pairs that ``confirm`` would confirm.
     confirm: keeps the truly similar ones of the pairs (``a``, ``b``)."""
+
     def told(name: str) -> DataFrame:
         return items.select(*(F.col(c).alias(f"{name}_{c}") for c in items.columns))
 
@@ -35,33 +58,38 @@ def linked_groups(items: DataFrame, keys: Callable[[DataFrame], DataFrame],
 
     ordered = (F.greatest("a_id", "b_id").alias("a"), F.least("a_id", "b_id").alias("b"))
     keyed = keys(items).select("key", "id")
-    # One item of each shared key, another one for another key, stands for it.
-    chosen = (keyed.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("lead"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    shared = stored(keyed.join(chosen, "key"), "shared")
-    pairs = (shared.where("id <> lead").select(F.col("id").alias("a_id"), F.col("lead").alias("b_id")).distinct()
-             .join(told("a"), "a_id").join(told("b"), "b_id").where(near(of("a"), of("b"))))
-    pairs = stored(pairs.select(*ordered).distinct(), "pairs")
-    links = stored(confirm(pairs), "links")
-    groups = stored(components(links), "groups")
-
-    # Keys whose items are still in several groups.
-    grouped = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    split = (grouped.groupBy("key")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-                  F.max(F.when(F.col("id") == F.col("lead"), F.col("component"))).alias("main"))
-             .where("low < high and n > 2").select("key", "main"))
-    left_open = stored(grouped.drop("lead").join(split, "key")
-                       .withColumn("outside", F.col("component") != F.col("main")).drop("main"), "open")
+    common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = stored(keyed.join(common, "key").withColumn("component", F.col("id")), "members")
+    tried = links = None
+    for turn in range(ROUNDS):
+        # One item of each key that is still split, another one for another key.
+        leads = (members.groupBy("key")
+                 .agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(turn))).alias("lead"),
+                      F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("key", "lead"))
+        pairs = (members.join(leads, "key").where(F.col("component") != F.col("lead.component"))
+                 .select(F.col("id").alias("a_id"), F.col("lead.id").alias("b_id")).distinct()
+                 .join(told("a"), "a_id").join(told("b"), "b_id").where(near(of("a"), of("b"))).select(*ordered).distinct())
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        found = stored(confirm(pairs), "links")
+        tried, links = (tried.union(pairs), links.union(found)) if tried else (pairs, found)
+        groups = components(links).withColumnRenamed("node", "id")
+        members = stored(members.drop("component").join(groups, "id", "left")
+                         .withColumn("component", F.coalesce("component", "id")), "members")
+
+    # Keys whose items are still in several groups: all pairs between two groups.
+    split = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.min_by("component", F.xxhash64("id", "key")).alias("main"))
+             .where("low < high").select("key", "main"))
+    apart = stored(members.join(split, "key").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "apart")
 
     def side(name: str) -> DataFrame:
-        return left_open.select("key", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "component", "outside"))).join(
+        return apart.select("key", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "component", "outside"))).join(
             told(name), f"{name}_id")
 
     more = (side("a").where("a_outside").join(side("b"), "key")
             .where((F.col("a_component") != F.col("b_component"))
                    & (~F.col("b_outside") | (F.col("a_id") > F.col("b_id")))
                    & near(of("a"), of("b")))
-            .select(*ordered).distinct().join(pairs, ["a", "b"], "left_anti"))
+            .select(*ordered).distinct().join(tried, ["a", "b"], "left_anti"))
     return components(links.union(stored(confirm(stored(more, "pairs")), "links")))

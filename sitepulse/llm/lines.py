@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.candidates import linked_groups
+from sitepulse.llm.candidates import differing, linked_groups, most_differing
 from sitepulse.llm.hashing import BLOCK, min_hashes, mix64, odd_seeds, text_groups
 from sitepulse.llm.storage import stored
 
@@ -24,6 +24,8 @@ WIDTH = 8
 PERCENT = 80
 # Two lines with 80 % in common agree in one of the bands with a chance of 99.97 %.
 BANDS, ROWS = 16, 4
+# The signature's low bytes, to tell unlikely candidates apart.
+_LOW = [f"s{i}" for i in range(BANDS * ROWS // 8)]
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,23 +45,29 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, data, offsets in text_groups(batch.column(1), BLOCK // 4):
             sets = [_shingles(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            lows = min_hashes(sets, seeds).reshape(-1, BANDS, ROWS).astype(np.uint64)
+            lows = min_hashes(sets, seeds)
+            packed = np.ascontiguousarray(lows.astype(np.uint8)).view(np.int64)
+            lows = lows.reshape(-1, BANDS, ROWS).astype(np.uint64)
             keys = np.arange(1, BANDS + 1, dtype=np.uint64) * _GOLDEN
             for k in range(ROWS):
                 keys = mix64(keys + lows[:, :, k])
             ends = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int32()),
-                 pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64).ravel()))], ["id", "size", "bands"])
+                 pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64).ravel())), *(pa.array(c) for c in packed.T)],
+                ["id", "size", "bands", *_LOW])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs of lines that have enough shingles in common."""
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column(2), batch.column(3), strict=True):
-            one, two = (np.sort(_shingles(np.frombuffer(v.as_py().encode(), np.uint8))) for v in (x, y))
-            both = len(np.intersect1d(one, two, assume_unique=True))
+        keep, sets = [], {}
+        for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for text in (x, y):
+                if text not in sets:
+                    sets[text] = np.sort(_shingles(np.frombuffer(text.encode(), np.uint8)))
+            one, two = sets[x], sets[y]
+            both = np.count_nonzero(one[np.minimum(np.searchsorted(one, two), len(one) - 1)] == two)
             keep.append(both * 100 >= (len(one) + len(two) - both) * PERCENT)
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
@@ -74,10 +82,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                    .select("doc_id", "line", F.xxhash64("text").alias("id"), "text"), "lines")
     distinct = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"),
                                               F.count("*").alias("n"), F.any_value("text").alias("text")), "distinct-lines")
-    signed = stored(distinct.select("id", "text").mapInArrow(_bands, "id bigint, size int, bands array<bigint>"), "bands")
+    signed = stored(distinct.select("id", "text").mapInArrow(_bands, "id bigint, size int, bands array<bigint>, "
+                                                                   + ", ".join(f"{c} bigint" for c in _LOW)), "bands")
 
     def near(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
-        return F.least(a("size"), b("size")) * 100 >= F.greatest(a("size"), b("size")) * PERCENT
+        return ((F.least(a("size"), b("size")) * 100 >= F.greatest(a("size"), b("size")) * PERCENT)
+                & (differing(a, b, _LOW, 8) <= most_differing(BANDS * ROWS, 8, PERCENT, 3)))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         text = distinct.select("id", "text")
@@ -85,7 +95,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                 .join(text.select(F.col("id").alias("b"), F.col("text").alias("y")), "b")
                 .select("a", "b", "x", "y").mapInArrow(_alike, "a bigint, b bigint"))
 
-    groups = stored(linked_groups(signed, lambda items: items.withColumn("key", F.explode("bands")), near, confirm), "groups")
+    groups = stored(linked_groups(signed.drop("bands"), lambda _: signed.withColumn("key", F.explode("bands")), near, confirm), "groups")
     grouped = groups.join(distinct.select(F.col("id").alias("node"), "first"), "node")
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     # Lines that occur once and are like no other need no look-up.

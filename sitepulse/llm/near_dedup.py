@@ -7,7 +7,8 @@ By the pigeonhole principle, two signatures that differ in at most 13 positions
 have a chunk with at most one difference, so every chunk is looked up once for
 each place where that difference may be: 32 keys a document find every such
 pair. At a similarity of 0.85, 0.01 % of pairs differ in more positions. Each
-candidate is then confirmed on the full shingle sets.
+candidate whose longer signature of 256 positions of 4 bits agrees well enough is
+then confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.candidates import linked_groups
+from sitepulse.llm.candidates import differing, linked_groups, most_differing
 from sitepulse.llm.hashing import min_hashes, mix64, odd_seeds, shingle_sets, text_groups
 from sitepulse.llm.storage import stored
 
@@ -27,29 +28,34 @@ POSITIONS = 32
 MOST_DIFFERENT = 13
 CHUNKS = (5, 5, 5, 5, 4, 4, 4)
 WIDTH = 5
-_PLACES = ", ".join(f"s{i} bigint" for i in range(POSITIONS // 4))
-_LANES = 0x0001000100010001
+# The longer signature, which only tells unlikely candidates apart.
+LONG = 256
+_SHORT_COLUMNS = [f"s{i}" for i in range(POSITIONS // 4)]
+_LONG_COLUMNS = [f"w{i}" for i in range(LONG // 16)]
+_COLUMNS = [*_SHORT_COLUMNS, *_LONG_COLUMNS]
 
 
 def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = odd_seeds(POSITIONS)
+        seeds = odd_seeds(LONG)
         for batch in batches:
             for first, last, data, offsets in text_groups(batch.column(1)):
                 sets = list(shingle_sets(data, offsets, width))
                 full = [i for i, s in enumerate(sets) if len(s)]
-                low = np.zeros((last - first, POSITIONS), np.uint16)
+                lows = np.zeros((last - first, LONG), np.uint16)
                 if full:
-                    low[full] = min_hashes([sets[i] for i in full], seeds).astype(np.uint16)
-                places = np.ascontiguousarray(low).view(np.int64)
+                    lows[full] = min_hashes([sets[i] for i in full], seeds).astype(np.uint16)
+                short = np.ascontiguousarray(lows[:, :POSITIONS]).view(np.int64)
+                four = (lows & 15).astype(np.uint8)
+                long = np.ascontiguousarray(four[:, ::2] | four[:, 1::2] << 4).view(np.int64)
                 # Equal sets have equal sums; two 64-bit sums tell all others apart.
                 one = np.array([int(s.sum()) if len(s) else 0 for s in sets], np.uint64)
                 two = np.array([int(mix64(s).sum()) if len(s) else 0 for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                     *(pa.array(places[:, i]) for i in range(places.shape[1]))],
-                    ["doc_id", "n_shingles", "sum1", "sum2", *(f"s{i}" for i in range(places.shape[1]))])
+                     *(pa.array(c) for c in (*short.T, *long.T))],
+                    ["doc_id", "n_shingles", "sum1", "sum2", *_COLUMNS])
 
     return sign
 
@@ -83,17 +89,6 @@ def _chunk_keys(items: DataFrame) -> DataFrame:
     return items.withColumn("key", F.explode(F.array(*keys)))
 
 
-def differing_positions(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
-    """In how many positions two signatures differ."""
-    total = F.lit(0)
-    for i in range(POSITIONS // 4):
-        x = a(f"s{i}").bitwiseXOR(b(f"s{i}"))
-        for step in (8, 4, 2, 1):  # gathers a position's 16 bits in its lowest one
-            x = x.bitwiseOR(F.shiftrightunsigned(x, step))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(_LANES)))
-    return total
-
-
 def near_duplicates(documents: DataFrame, percent: int = 85, width: int = WIDTH) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` % in common.
 
@@ -103,17 +98,17 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = WIDTH)
     that is null or has no words has no shingles and is linked with nothing.
     Rows without a doc_id cannot be referred to and are left out."""
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(texts.mapInArrow(_signatures(width), f"doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, "
-                                                         f"{_PLACES}"), "signatures")
+    signed = stored(texts.mapInArrow(_signatures(width), "doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, "
+                                     + ", ".join(f"{c} bigint" for c in _COLUMNS)), "signatures")
     # Documents with equal sets count as one from here on.
     same = ["n_shingles", "sum1", "sum2"]
-    places = [f"s{i}" for i in range(POSITIONS // 4)]
     sets = stored(signed.where("n_shingles > 0").groupBy(*same)
-                  .agg(F.min("doc_id").alias("id"), *(F.first(p).alias(p) for p in places)), "distinct-sets")
+                  .agg(F.min("doc_id").alias("id"), *(F.first(p).alias(p) for p in _COLUMNS)), "distinct-sets")
 
     def near(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
         return ((F.least(a("n_shingles"), b("n_shingles")) * 100 >= F.greatest(a("n_shingles"), b("n_shingles")) * percent)
-                & (differing_positions(a, b) <= MOST_DIFFERENT))
+                & (differing(a, b, _SHORT_COLUMNS, 16) <= MOST_DIFFERENT)
+                & (differing(a, b, _LONG_COLUMNS, 4) <= most_differing(LONG, 4, percent)))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -124,7 +119,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = WIDTH)
                 .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
                 .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"))
 
-    groups = linked_groups(sets.select("id", "n_shingles", *places), _chunk_keys, near, confirm)
+    groups = linked_groups(sets.select("id", "n_shingles", *_COLUMNS), _chunk_keys, near, confirm)
     named = (sets.select(*same, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))
     return (signed.select("doc_id", *same).join(named, same, "left")
