@@ -15,15 +15,24 @@ TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _LENIENT = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
-# Bare Python constants in value position, and their JSON spelling.
+# Bare Python constants and their JSON spelling.
 _PY_CONSTANTS = [("None", "null"), ("True", "true"), ("False", "false")]
+# One step per escape, not per character: long notes must not exhaust the stack.
+_QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
 
 
 def _pythonish_to_json(text: Column) -> Column:
+    """Spell constants outside quotes as JSON does; null where the text already
+    holds a JSON constant, which Python does not know."""
     out = text
     for word, json_word in _PY_CONSTANTS:
-        out = F.regexp_replace(out, rf"([:\[,]\s*){word}(?=\s*[,}}\]])", rf"$1{json_word}")
-    return out
+        out = F.regexp_replace(out, rf"""\G((?:{_QUOTED}|(?!{word}\b)\w++|[^'"\w]++)*+){word}\b""", rf"$1{json_word}")
+    return F.when(~F.regexp_replace(text, _QUOTED, "").rlike(r"\b(?:null|true|false)\b"), out)
+
+
+def _whole(text: Column, parsed: Column) -> Column:
+    """``parsed`` unless text follows the object, which the JSON reader ignores."""
+    return F.when(text.rlike(r"\}\s*$"), parsed)
 
 
 def parse_json_map(text) -> Column:
@@ -36,14 +45,14 @@ def parse_payload(text) -> Column:
     """Payload text to a map: JSON first, then Python-literal dict text, else
     an empty map (null, scalars, lists and junk included)."""
     text = F.col(text) if isinstance(text, str) else text
-    as_json = F.from_json(text, TEXT_MAP, _STRICT)
-    as_python = F.from_json(_pythonish_to_json(text), TEXT_MAP, _LENIENT)
+    as_json = _whole(text, F.from_json(text, TEXT_MAP, _STRICT))
+    as_python = _whole(text, F.from_json(_pythonish_to_json(text), TEXT_MAP, _LENIENT))
     return F.coalesce(as_json, as_python, F.create_map().cast(TEXT_MAP))
 
 
 # A top-level ``"key": number`` pair (either quote style) and its groups: the
 # key and the number exactly as written.
-_NUMBER_PAIR = (r"""["']((?:[^"'\\]|\\.)*)["']\s*:\s*"""
+_NUMBER_PAIR = (r"""["']([^"'\\]*+(?:\\.[^"'\\]*+)*+)["']\s*:\s*"""
                 r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*(?=[,}])")
 
 
@@ -62,8 +71,9 @@ def parse_payload_text(text) -> Column:
     holding a number the reader would re-render take this slower path."""
     text = F.col(text) if isinstance(text, str) else text
     parsed = parse_payload(text)
-    written = F.map_from_arrays(F.regexp_extract_all(text, F.lit(_NUMBER_PAIR), 1),
-                                F.regexp_extract_all(text, F.lit(_NUMBER_PAIR), 2))
+    top = F.regexp_replace(text, r"(?<=[:\[,]\s{0,9})\{[^{}]*\}", "{}")  # without what nested objects hold
+    written = F.map_from_arrays(F.regexp_extract_all(top, F.lit(_NUMBER_PAIR), 1),
+                                F.regexp_extract_all(top, F.lit(_NUMBER_PAIR), 2))
     kept = F.transform_values(parsed, lambda k, v: F.coalesce(
         F.when(v.try_cast("double").isNotNull(), F.try_element_at(written, k)), v))
     return F.when(F.coalesce(text.rlike(_RERENDERED), F.lit(False)), kept).otherwise(parsed)

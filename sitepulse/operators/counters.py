@@ -34,14 +34,14 @@ def meter_intervals(meter: DataFrame) -> DataFrame:
 
 def spike_thresholds(intervals: DataFrame, quantile: float = config.SPIKE_QUANTILE,
                      exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Per-site quantile of all non-null deltas (negative ones included).
+    """Per-site quantile of all non-null deltas (negative ones included); null
+    for a site without any, such as one with a single reading.
 
     ``exact`` uses linear interpolation between order statistics; otherwise a
     Greenwald-Khanna sketch whose rank error is at most n / ``accuracy``."""
-    deltas = intervals.filter(F.col("cons").isNotNull())
     q = (F.percentile("cons", quantile) if exact
          else F.percentile_approx("cons", quantile, accuracy))
-    return deltas.groupBy("site_id").agg(q.alias("threshold"), F.count("*").alias("n_deltas"))
+    return intervals.groupBy("site_id").agg(q.alias("threshold"), F.count("cons").alias("n_deltas"))
 
 
 def filter_spikes(intervals: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def flatten_fields(docs: DataFrame) -> DataFrame:
                                 e["value"].alias("value_text")))
         return F.when(sub.isNotNull(), nested).otherwise(flat)
 
-    meta = F.coalesce(pl.parse_json_map("metadata"), _empty_map())
+    # Rebuilding the map leaves one entry for a repeated key, the last.
+    meta = F.map_from_entries(F.map_entries(pl.parse_payload_text("metadata")))
     meta_fields = F.flatten(F.transform(F.map_entries(meta), meta_entry))
     return (docs.select("id", "site_id", "device",
                         F.explode(F.concat(value_fields, meta_fields)).alias("f"))

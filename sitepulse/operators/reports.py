@@ -71,8 +71,9 @@ def device_health(timed_docs: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.count("*").alias("n_docs"), F.count_distinct("_bucket").alias("active_buckets"),
         F.sum("_bad").alias("bad_payload"))
-    gaps = longest_gaps(base, ["site_id", "device"])
-    return (summary.join(gaps, ["site_id", "device"], "left")
+    gaps = longest_gaps(base, ["site_id", "device"]).withColumnsRenamed({"site_id": "_site", "device": "_device"})
+    same = F.col("site_id").eqNullSafe(F.col("_site")) & F.col("device").eqNullSafe(F.col("_device"))
+    return (summary.join(gaps, same, "left")
             .select("site_id", "device", "first_seen", "last_seen", "n_docs", "active_buckets",
                     "longest_gap_s", "bad_payload"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -182,17 +182,18 @@ def start_air_events(stream: DataFrame, profile_df: DataFrame, out_dir: str, che
     return out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
-def merge_stream(stream: DataFrame, lateness: str = MERGE_LATENESS) -> DataFrame:
+def merge_stream(stream: DataFrame, lateness: str | None = MERGE_LATENESS) -> DataFrame:
     """Per (site_id, device, 10-minute window, metric) of non-Air documents:
     the non-null value with the greatest (event time, id). Documents older
     than the watermark (greatest event time seen minus ``lateness``) when
     they arrive are dropped; a window's state is released once the
-    watermark passes its end."""
+    watermark passes its end. Without ``lateness`` no document is dropped."""
     payload = pl.numeric_fields("values", config.INGEST_METRICS)
     docs = (stream.filter(F.col("device").isNotNull() & ~F.col("device").startswith("Air"))
             .withColumn("event_time", tp.event_time())
-            .filter(F.col("event_time").isNotNull())
-            .withWatermark("event_time", lateness))
+            .filter(F.col("event_time").isNotNull()))
+    if lateness:
+        docs = docs.withWatermark("event_time", lateness)
     long = docs.select(
         "site_id", "device", "event_time", "id",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
@@ -205,11 +206,30 @@ def merge_stream(stream: DataFrame, lateness: str = MERGE_LATENESS) -> DataFrame
             .select("site_id", "device", F.col("w.start").alias("window_start"), "metric", "value"))
 
 
-def start_bucket_merge(stream: DataFrame, out_dir: str, checkpoint: str):
+def late_arrivals(docs: DataFrame, lateness: str = MERGE_LATENESS) -> DataFrame:
+    """Ids of documents that reached the store behind the watermark: more than
+    ``lateness`` before the greatest event time stored up to their ``_ts``.
+
+    The running maximum is taken over seconds within a day and then over days, so
+    it depends on the feed only and not on how a stream splits it."""
+    timed = docs.withColumn("event_time", tp.event_time()).filter(F.col("event_time").isNotNull())
+    seconds = (timed.groupBy("_ts").agg(F.max("event_time").alias("_latest"))
+               .withColumn("_day", F.floor(F.col("_ts") / F.lit(86400))))
+    within = Window.partitionBy("_day").orderBy("_ts")
+    days = seconds.groupBy("_day").agg(F.max("_latest").alias("_latest"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("_day", F.max("_latest").over(earlier).alias("_before"))
+    seen = (seconds.withColumn("_latest", F.max("_latest").over(within)).join(before, "_day")
+            .select("_ts", F.greatest("_latest", "_before").alias("_seen")))
+    return (timed.join(seen, "_ts").filter(F.col("event_time") < F.col("_seen") - F.expr(f"interval {lateness}"))
+            .select("id").distinct())
+
+
+def start_bucket_merge(stream: DataFrame, out_dir: str, checkpoint: str, lateness: str | None = MERGE_LATENESS):
     """Updated windows of each micro-batch to ``{out_dir}``; the current
     value of a window is the one of its latest batch."""
     table = sources.BatchTable(stream.sparkSession, out_dir)
-    return (merge_stream(stream).writeStream.outputMode("update")
+    return (merge_stream(stream, lateness).writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id))
             .option("checkpointLocation", checkpoint))
 
@@ -221,16 +241,6 @@ def merged_windows(table: DataFrame) -> DataFrame:
     return latest.filter(F.col("value").isNotNull())
 
 
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped behind the watermark, over the
-    progress reports the query still holds."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators:
-            total += op.numRowsDroppedByWatermark
-    return total
-
-
 def _drain(writer) -> StreamingQuery:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -296,13 +306,14 @@ def previous_air_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bucket_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drain the uplink feed through the watermarked 10-minute merge; the
-    number of rows dropped as late is written beside the result."""
+    """Drain the uplink feed through the 10-minute merge without the documents
+    that came behind the watermark; their number is written beside the result."""
     sp_session.prepare(spark)
     root = sp_session.scratch_path(spark, "stream-merge")
-    query = _drain(start_bucket_merge(sources.uplink_stream(spark, source_dir), f"{root}/out",
-                                      f"{root}/checkpoint"))
-    dropped = late_rows_dropped(query)
+    late = sp_session.cut_lineage(late_arrivals(Inputs(spark, source_dir).uplinks), spark, "late")
+    on_time = sources.uplink_stream(spark, source_dir).join(late, "id", "left_anti")
+    _drain(start_bucket_merge(on_time, f"{root}/out", f"{root}/checkpoint", lateness=None))
+    dropped = late.count()
     log.info("bucket merge dropped %d late rows", dropped)
     spark.createDataFrame([(dropped,)], "late_rows_dropped long").write.mode("error").json(
         f"{root}/metrics")

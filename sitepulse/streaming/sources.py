@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from sitepulse.sources import tables
 
-# Exact copies of a document share their store write time, so de-duplication
-# only needs to remember ids for a short while after their write time.
-DEDUP_DELAY = "1 hour"
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
@@ -54,12 +49,13 @@ def uplink_stream(spark: SparkSession, source_dir: str,
 
 
 def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a document id. State is bounded: an id is
-    remembered until the arrival watermark passes its store write time."""
-    return (stream.filter(F.col("id").isNotNull())
-            .withColumn("_arrival", F.timestamp_seconds("_ts"))
-            .withWatermark("_arrival", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["id"]))
+    """Drop repeated deliveries of a document id.
+
+    Ids are remembered for good, without a watermark: files can arrive in any
+    order, and a watermark would drop first deliveries that come late. The state
+    grows by one id a document; sessions from ``session.build_session`` keep it in
+    RocksDB, on disk, instead of in executor memory."""
+    return stream.filter(F.col("id").isNotNull()).dropDuplicates(["id"])
 
 
 class BatchTable:

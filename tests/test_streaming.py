@@ -147,13 +147,28 @@ def test_air_events_resume(spark, data_root):
     assert_same_rows(on_time, same)
 
 
-def test_bucket_merge_matches_batch_merge(spark, data_root):
+def test_bucket_merge_drops_what_came_behind_the_watermark(spark, data_root):
     from sitepulse.plans import ingest
-    folder = str(data_root / odd_or_smallest())
-    streamed = jobs.bucket_merge(spark, folder).toPandas()
-    batch = (ingest.bucket_readings(spark, folder)
-             .select("site_id", "device", F.col("ts").alias("window_start"), "metric", "value").toPandas())
-    assert_same_rows(streamed, batch)
+    folder = str(data_root / "sf0.001")
+    docs = ingest.raw_events(spark, folder).select("id", "event_time").toPandas()
+    up = pd.read_parquet(data_root / "sf0.001" / "uplinks.parquet")[["id", "_ts"]].drop_duplicates("id")
+    docs = docs.merge(up, on="id").dropna(subset=["event_time"])
+    seen = docs.groupby("_ts")["event_time"].max().sort_index().cummax()
+    late = docs[docs["event_time"] < docs["_ts"].map(seen) - pd.Timedelta(hours=2)]
+    assert len(late)
+    found = jobs.late_arrivals(spark.read.parquet(f"{folder}/uplinks.parquet")).toPandas()
+    assert set(found["id"]) == set(late["id"])
+
+
+def test_feed_in_any_order_loses_no_document(spark, data_root, tmp_path):
+    feed = spark.read.parquet(str(data_root / "sf0.001" / "uplinks.parquet"))
+    feed.repartition(4, "id", "_ts").sortWithinPartitions(F.desc("_ts")).write.parquet(f"{tmp_path}/uplinks.parquet")
+    stream = sources.uplink_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    jobs._drain(jobs.start_normalize(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    split = sources.BatchTable(spark, f"{tmp_path}/out/events").read(jobs.NORMALIZED_SCHEMA).toPandas()
+    whole = jobs.normalized_events(spark, str(data_root / "sf0.001")).toPandas()
+    assert split["batch"].nunique() > 1
+    assert sorted(split["source_id"]) == sorted(whole["source_id"])
 
 
 def air_events_brute_force(uplinks: pd.DataFrame, profile: pd.DataFrame) -> pd.DataFrame:
