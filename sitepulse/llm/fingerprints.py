@@ -103,7 +103,7 @@ def with_next(df: DataFrame, columns: list[str]) -> DataFrame:
     df = df.withColumn("_place", place)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 8
     bounds = df.agg(F.percentile_approx("_place", [k / parts for k in range(1, parts)], 100 * parts)).first()[0] or []
-    splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
+    splits = [float("-inf"), *sorted({0.0, *map(float, bounds)}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_at", outputCol="_range")
     df = ranged.transform(df.withColumn("_at", F.col("_place").cast("double"))).drop("_at")
     # At most one row for each range.

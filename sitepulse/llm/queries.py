@@ -20,6 +20,7 @@ from sitepulse.llm import (
     near_dedup,
     nearest,
     packing,
+    passages,
     quality,
 )
 from sitepulse.llm.storage import read_table
@@ -61,6 +62,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return passages.passage_report(read_table(spark, folder, "documents"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix with weighted sources."""
     return mixing.mix(read_table(spark, folder, "documents"), cut_last=True).select(
