@@ -12,6 +12,8 @@ Layout:
   (frame decoding, as-of matching, fills, counters, quality checks, features).
 * ``sitepulse.plans``     - end-to-end batch jobs over a directory of tables.
 * ``sitepulse.streaming`` - Structured Streaming jobs over the uplink feed.
+* ``sitepulse.llm``       - operators that prepare text corpora for language-model
+  training; optional, nothing else imports it.
 * ``sitepulse.jobs``      - every job by name; ``python -m sitepulse`` runs one.
 """
 
