@@ -47,39 +47,45 @@ def _search(top: int, longest: float) -> Callable[[Iterator[pa.RecordBatch], Ite
             axes = np.random.default_rng(rows.shape[1]).normal(size=(rows.shape[1] + 1, PROJECTIONS))
             lift = np.sqrt(np.maximum(longest**2 - (rows * rows).sum(1), 0))
             lines = (rows @ axes[:-1] + lift[:, None] * axes[-1]).T
-            sort = np.argsort(lines, axis=1).astype(np.int32)
+            sort = np.argsort(lines, axis=1)
             lines = np.take_along_axis(lines, sort, axis=1)
             # The query is scaled to the longest vector, which changes no order.
             scale = longest / np.sqrt((asked * asked).sum(1))
-            centres = (asked @ axes[:-1]) * scale[:, None]
-            spread = (lines[:, -1] - lines[:, 0]).max() or 1.0
+            centres = ((asked @ axes[:-1]) * scale[:, None]).T
             n, wanted = len(ids), min(len(ids), top + 1)
-            enough = min(n, COMPARED * wanted)
-            for query_id, query, centre in zip(query_ids.tolist(), asked, centres, strict=True):
-                middle = [int(np.searchsorted(line, c)) for line, c in zip(lines, centre, strict=True)]
-                # The first width holds about the wanted share in the median array.
-                reach = max(1, int(FIRST * n / 2))
-                width = float(np.median([max(line[min(n - 1, m + reach)] - c, c - line[max(0, m - reach)])
-                                         for line, m, c in zip(lines, middle, centre, strict=True)]))
-                width = max(width, spread * 1e-6)
-                counts, low, high = np.zeros(n, np.int64), middle[:], middle[:]
-                while True:
-                    new = []
-                    for k in range(PROJECTIONS):
-                        a = int(np.searchsorted(lines[k], centre[k] - width, "left"))
-                        b = int(np.searchsorted(lines[k], centre[k] + width, "right"))
-                        a, b = min(a, low[k]), max(b, high[k])
-                        new += (sort[k, a:low[k]], sort[k, high[k]:b])
-                        low[k], high[k] = a, b
-                    counts += np.bincount(np.concatenate(new), minlength=n)
-                    near = np.flatnonzero(counts >= COLLISIONS * PROJECTIONS)
-                    if len(near) >= enough:
-                        break
-                    width *= GROWTH
-                near = near[ids[near] != query_id]
-                scores = (rows[near] * query).sum(1)
-                best = np.lexsort((ids[near], -scores))[:top]
-                found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
+            enough, reach = min(n, COMPARED * wanted), max(1, int(FIRST * n / 2))
+            middle = np.array([np.searchsorted(line, c) for line, c in zip(lines, centres, strict=True)])
+            # The first width holds about the wanted share in the median array.
+            above = np.take_along_axis(lines, np.minimum(n - 1, middle + reach), axis=1) - centres
+            below = centres - np.take_along_axis(lines, np.maximum(0, middle - reach), axis=1)
+            spread = (lines[:, -1] - lines[:, 0]).max() or 1.0
+            widths = np.maximum(np.median(np.maximum(above, below), axis=0), spread * 1e-6)
+            counts, low, high = np.zeros((len(asked), n), np.int16), middle, middle.copy()
+            active = np.arange(len(asked))
+            while len(active):  # all windows widen together, those of finished queries no more
+                left, right, open_ = low[:, active], high[:, active], []
+                reached = centres[:, active]
+                a = np.array([np.searchsorted(line, c) for line, c in zip(lines, reached - widths[active], strict=True)])
+                b = np.array([np.searchsorted(line, c, "right") for line, c in zip(lines, reached + widths[active], strict=True)])
+                a, b = np.minimum(a, left), np.maximum(b, right)
+                for i, q in enumerate(active.tolist()):
+                    bounds = zip(sort, a[:, i].tolist(), left[:, i].tolist(), right[:, i].tolist(), b[:, i].tolist(), strict=True)
+                    new = [part for row, w, x, y, z in bounds for part in ((row[w:z],) if x == y else (row[w:x], row[y:z]))]
+                    counts[q] += np.bincount(np.concatenate(new), minlength=n).astype(np.int16)
+                    near = np.flatnonzero(counts[q] >= COLLISIONS * PROJECTIONS)
+                    if len(near) < enough:
+                        open_.append(q)
+                        continue
+                    near = near[ids[near] != query_ids[q]]
+                    scores = (rows[near] * asked[q]).sum(1)
+                    if len(near) > top:  # ties with the last one stay for the order by id
+                        some = np.flatnonzero(scores >= np.partition(scores, -top)[-top])
+                        near, scores = near[some], scores[some]
+                    best = np.lexsort((ids[near], -scores))[:top]
+                    found.append((np.full(len(best), query_ids[q]), ids[near][best], scores[best]))
+                low[:, active], high[:, active] = a, b
+                active = np.array(open_, np.int64)
+                widths[active] *= GROWTH
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         ["query_id", "vec_id", "score"])
