@@ -3,8 +3,8 @@
 Every 50-byte string is filed under the smallest hash of the 16-byte strings in
 it, so equal strings meet wherever they stand. Neighbouring strings mostly share
 that hash and travel as one segment. Only segments whose hash occurs in several
-documents are compared; equal ones count as one, and sorting the strings of the
-others tells the first document that has each.
+documents are compared; equal ones count as one. The sorted suffixes of the others
+bring equal strings together and so tell the first document that has each.
 """
 
 from __future__ import annotations
@@ -14,18 +14,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.hashing import BLOCK, range_hashes, text_groups
 from sitepulse.llm.storage import stored
+from sitepulse.llm.suffixes import joined, suffix_order
 
 LENGTH = 50
 ANCHOR = 16
 # Bits of the table that tells tasks which hashes are shared; 8 MB at any input size.
 FILTER_BITS = 26
+# Strings in a segment at most; text of one repeated letter has the same hash throughout.
+REACH = LENGTH - ANCHOR + 1
 # Bytes of segments that one task sorts at a time, on average.
-SORTED = 4_000_000
+SORTED = 500_000
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,11 +38,10 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
     at = np.arange(len(data) - ANCHOR + 1)
     low, width = range_hashes(data.astype(np.uint64) + np.uint64(1), at, at + ANCHOR), 1
-    reach = LENGTH - ANCHOR + 1
-    while width * 2 <= reach:
+    while width * 2 <= REACH:
         low, width = np.minimum(low[:-width], low[width:]), width * 2
-    if width < reach:
-        low = np.minimum(low[:width - reach], low[reach - width:])
+    if width < REACH:
+        low = np.minimum(low[:width - REACH], low[REACH - width:])
     inside = np.zeros(len(data) + 1, np.int64)  # strings that lie in one text
     sizes = np.diff(offsets)
     np.add.at(inside, offsets[:-1][sizes >= LENGTH], 1)
@@ -47,8 +50,10 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     if not len(valid):
         return valid, valid, low[:0]
     new = np.flatnonzero((low[valid][1:] != low[valid][:-1]) | (np.diff(valid) > 1)) + 1
-    first, last = np.concatenate(([0], new)), np.concatenate((new, [len(valid)])) - 1
-    return valid[first], valid[last], low[valid[first]]
+    first, last = valid[np.concatenate(([0], new))], valid[np.concatenate((new, [len(valid)])) - 1]
+    parts = (last - first) // REACH + 1
+    first = np.repeat(first, parts) + REACH * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    return first, np.minimum(first + REACH - 1, np.repeat(last, parts)), low[first]
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,19 +87,27 @@ def _shared_segments(shared: object) -> Callable[[Iterator[pa.RecordBatch]], Ite
 def _first_owners(table: pa.Table) -> pa.Table:
     """For each string of each segment the first document that has it."""
     segments = table.column("bytes").combine_chunks()
-    rows = segments.to_pylist()
-    data = np.frombuffer(b"".join(rows), np.uint8).astype(np.uint64) + np.uint64(1)
-    sizes = np.array([len(r) for r in rows])
+    sizes = pc.binary_length(segments).to_numpy().astype(np.int64)
     strings = sizes - LENGTH + 1
-    begins = np.concatenate(([0], np.cumsum(strings)))
-    at = np.arange(begins[-1]) + np.repeat(np.cumsum(sizes) - sizes - begins[:-1], strings)
-    hashes = range_hashes(data, at, at + LENGTH)
-    order = np.argsort(hashes, kind="stable")
-    new = np.concatenate(([True], np.diff(hashes[order].view(np.int64)) != 0))
-    lowest = np.minimum.reduceat(np.repeat(table.column("owner").to_numpy(), strings)[order], np.flatnonzero(new))
-    owners = np.empty(len(order), np.int64)
-    owners[order] = lowest[np.cumsum(new) - 1]
-    return pa.table([table.column("key"), segments, pa.ListArray.from_arrays(begins.astype(np.int32), pa.array(owners))],
+    offsets = np.concatenate(([0], np.cumsum(strings)))
+    owner = table.column("owner").to_numpy()
+    owners = np.repeat(owner, strings)
+    _, key, alike = np.unique(table.column("key").to_numpy(), return_inverse=True, return_counts=True)
+    several = np.flatnonzero(alike[key] > 1)  # a segment alone under its hash shares no string
+    if len(several):
+        data, begins, ends = joined(segments.take(pa.array(several)).to_pylist())
+        order = suffix_order(data, begins, ends)
+        segment = np.searchsorted(begins, order, "right") - 1
+        long = ends[segment] - order >= LENGTH
+        order, segment = order[long], segment[long]
+        window = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+        new = np.ones(len(order), bool)
+        for a in range(1, len(order), BLOCK // 16):
+            b = min(a + BLOCK // 16, len(order))
+            new[a:b] = (window[order[a:b]] != window[order[a - 1:b - 1]]).any(axis=1)
+        lowest = np.minimum.reduceat(owner[several[segment]], np.flatnonzero(new))
+        owners[offsets[several[segment]] + order - begins[segment]] = lowest[np.cumsum(new) - 1]
+    return pa.table([table.column("key"), segments, pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(owners))],
                     ["key", "bytes", "owners"])
 
 

@@ -27,6 +27,7 @@ from sitepulse.llm import (
     packing,
     passages,
     quality,
+    suffixes,
 )
 
 # The extra columns carry names that the operators use themselves.
@@ -268,3 +269,15 @@ def test_empty_tables_give_empty_results(spark):
                    quality.score_quality(none, labels, F.lit(True)), nearest.nearest(vectors, F.lit(True)),
                    html_text.extract_text(pages)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("letters", [b"\0a", b"ab", b"abcd", bytes(range(256)), b"a"])
+def test_suffix_order_equals_sorting(letters):
+    rng = random.Random(3)
+    for _ in range(40):
+        strings = [bytes(rng.choice(letters) for _ in range(rng.choice([0, 1, 5, 20, 60]))) for _ in range(rng.randint(1, 8))]
+        data, begins, ends = suffixes.joined(strings)
+        suffix = {b + i: s[i:] for s, b in zip(strings, begins.tolist(), strict=True) for i in range(len(s))}
+        order = suffixes.suffix_order(data, begins, ends).tolist()
+        assert sorted(order) == sorted(suffix)
+        assert [suffix[p] for p in order] == sorted(suffix.values())
