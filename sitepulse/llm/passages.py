@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already has, byte for byte.
 
-Every 50-byte string is filed under the smallest hash of the 16-byte strings in
+Every 50-byte string is filed under the smallest hash of the 24-byte strings in
 it, so equal strings meet wherever they stand. Neighbouring strings mostly share
 that hash and travel as one segment. Only segments whose hash occurs in several
 documents are compared; equal ones count as one. The sorted suffixes of the others
@@ -23,7 +23,7 @@ from sitepulse.llm.storage import stored
 from sitepulse.llm.suffixes import joined, suffix_order
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 # Bits of the table that tells tasks which hashes are shared; 8 MB at any input size.
 FILTER_BITS = 26
 # Strings in a segment at most; text of one repeated letter has the same hash throughout.
@@ -85,7 +85,7 @@ def _shared_segments(shared: object) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 
 def _first_owners(table: pa.Table) -> pa.Table:
-    """For each string of each segment the first document that has it."""
+    """The first document that has each string of each segment, one row per run of strings."""
     segments = table.column("bytes").combine_chunks()
     sizes = pc.binary_length(segments).to_numpy().astype(np.int64)
     strings = sizes - LENGTH + 1
@@ -107,20 +107,13 @@ def _first_owners(table: pa.Table) -> pa.Table:
             new[a:b] = (window[order[a:b]] != window[order[a - 1:b - 1]]).any(axis=1)
         lowest = np.minimum.reduceat(owner[several[segment]], np.flatnonzero(new))
         owners[offsets[several[segment]] + order - begins[segment]] = lowest[np.cumsum(new) - 1]
-    return pa.table([table.column("key"), segments, pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(owners))],
-                    ["key", "bytes", "owners"])
-
-
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes to remove: [begin, end) for each run of strings with an earlier owner."""
-    for batch in batches:
-        out: list[tuple[int, int, int]] = []
-        for doc_id, start, owners in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            gone = np.diff(np.concatenate(([0], owners.values.to_numpy() < doc_id, [0])).astype(np.int8))
-            out += [(doc_id, start + a, start + b - 1 + LENGTH) for a, b in
-                    zip(np.flatnonzero(gone == 1).tolist(), np.flatnonzero(gone == -1).tolist(), strict=True)]
-        columns = zip(*out, strict=True) if out else [[]] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "begin", "end"])
+    new = np.concatenate(([True], owners[1:] != owners[:-1]))
+    new[offsets[:-1]] = True
+    runs = np.flatnonzero(new)
+    segment = np.searchsorted(offsets, runs, "right") - 1
+    return pa.table([table.column("key").take(pa.array(segment)), table.column("segment").take(pa.array(segment)),
+                     pa.array(runs - offsets[segment]), pa.array(np.append(runs[1:], offsets[-1]) - offsets[segment]),
+                     pa.array(owners[runs])], ["key", "segment", "first", "last", "owner"])
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -140,13 +133,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     table[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     segments = stored(texts.mapInArrow(_shared_segments(spark.sparkContext.broadcast(table)),
-                                       "key bigint, doc_id bigint, start bigint, bytes binary"), "segments")
-    distinct = stored(segments.groupBy("key", "bytes").agg(F.min("doc_id").alias("owner")), "distinct-segments")
+                                       "key bigint, doc_id bigint, start bigint, bytes binary")
+                      .withColumn("segment", F.xxhash64("bytes")), "segments")
+    distinct = stored(segments.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.any_value("bytes").alias("bytes")),
+                      "distinct-segments")
     groups = 1 + (distinct.agg(F.sum(F.length("bytes"))).first()[0] or 0) // SORTED
     owners = (distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
-              .applyInArrow(_first_owners, "key bigint, bytes binary, owners array<bigint>"))
-    return (segments.join(owners, ["key", "bytes"]).where(F.array_min("owners") < F.col("doc_id"))
-            .select("doc_id", "start", "owners").mapInArrow(_spans, "doc_id bigint, begin bigint, end bigint"))
+              .applyInArrow(_first_owners, "key bigint, segment bigint, first bigint, last bigint, owner bigint"))
+    return (segments.select("key", "segment", "doc_id", "start").join(owners, ["key", "segment"]).where("owner < doc_id")
+            .select("doc_id", (F.col("start") + F.col("first")).alias("begin"),
+                    (F.col("start") + F.col("last") + (LENGTH - 1)).alias("end")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
