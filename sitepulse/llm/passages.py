@@ -1,10 +1,11 @@
 """Removing passages that an earlier document already has, byte for byte.
 
-Every 50-byte string is filed under the smallest hash of the 24-byte strings in
+Every 50-byte string is filed under the smallest hash of the 16-byte strings in
 it, so equal strings meet wherever they stand. Neighbouring strings mostly share
-that hash and travel as one segment. Only segments whose hash occurs in several
-documents are compared; equal ones count as one. The sorted suffixes of the others
-bring equal strings together and so tell the first document that has each.
+that hash and travel as one segment. Where all segments of a hash are equal, the
+first document with that hash has them first. Only the bytes of the others are
+compared: their sorted suffixes bring equal strings together and so tell the first
+document that has each.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from sitepulse.llm.storage import stored
 from sitepulse.llm.suffixes import joined, suffix_order
 
 LENGTH = 50
-ANCHOR = 24
-# Bits of the table that tells tasks which hashes are shared; 8 MB at any input size.
+ANCHOR = 16
+# Bits of each table that tells tasks about hashes; 8 MB at any input size.
 FILTER_BITS = 26
 # Strings in a segment at most; text of one repeated letter has the same hash throughout.
 REACH = LENGTH - ANCHOR + 1
@@ -56,34 +57,56 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, np.minimum(first + REACH - 1, np.repeat(last, parts)), low[first]
 
 
+def _segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return range_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends + LENGTH).view(np.int64)
+
+
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, _, data, offsets in text_groups(batch.column(1), BLOCK // 2):
-            starts, _, keys = _segments(data, offsets)
+            starts, ends, keys = _segments(data, offsets)
             owner = ids[first + np.searchsorted(offsets, starts, "right") - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(owner, pa.int64())], ["key", "doc_id"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(_segment_hashes(data, starts, ends)), pa.array(owner, pa.int64())],
+                ["key", "segment", "doc_id"])
+
 
+def _listed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
-def _shared_segments(shared: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+
+def _shared_segments(shared: object, several: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Segments whose hash is shared, with their bytes where segments of that hash differ."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, _, data, offsets in text_groups(batch.column(1), BLOCK // 2):
                 starts, ends, keys = _segments(data, offsets)
-                slot = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                some = np.flatnonzero(shared.value[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1))
-                text = np.searchsorted(offsets, starts[some], "right") - 1
+                some = _listed(shared.value, keys)
+                starts, ends, keys = starts[some], ends[some], keys[some]
+                text = np.searchsorted(offsets, starts, "right") - 1
                 raw = data.tobytes()
+                content = [raw[a:b + LENGTH] if c else None for a, b, c in
+                           zip(starts.tolist(), ends.tolist(), _listed(several.value, keys).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[some].view(np.int64)), pa.array(ids[first + text], pa.int64()),
-                     pa.array(starts[some] - offsets[text]),
-                     pa.array([raw[a:b + LENGTH] for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)],
-                              pa.binary())], ["key", "doc_id", "start", "bytes"])
+                    [pa.array(keys.view(np.int64)), pa.array(_segment_hashes(data, starts, ends)),
+                     pa.array(ids[first + text], pa.int64()), pa.array(starts - offsets[text]), pa.array(ends - starts + 1),
+                     pa.array(content, pa.binary())], ["key", "segment", "doc_id", "start", "strings", "bytes"])
 
     return cut
 
 
+def _slots(keys: DataFrame) -> object:
+    """A broadcast table with one bit for every value that the first bits of ``key`` take."""
+    words = (keys.groupBy(F.shiftrightunsigned("key", 64 - FILTER_BITS + 6).alias("word")).agg(F.bit_or(F.expr(
+        f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow())
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(table)
+
+
 def _first_owners(table: pa.Table) -> pa.Table:
     """The first document that has each string of each segment, one row per run of strings."""
     segments = table.column("bytes").combine_chunks()
@@ -122,27 +145,25 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     documents: unique ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id``, ``begin`` and ``end`` in UTF-8 bytes; spans may overlap. Null and
     shorter texts and rows without doc_id have none."""
-    spark = documents.sparkSession
     texts = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    words = (texts.mapInArrow(_hashes, "key bigint, doc_id bigint").groupBy("key")
-             .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-             .groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(
-                 f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow())
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    segments = stored(texts.mapInArrow(_shared_segments(spark.sparkContext.broadcast(table)),
-                                       "key bigint, doc_id bigint, start bigint, bytes binary")
-                      .withColumn("segment", F.xxhash64("bytes")), "segments")
-    distinct = stored(segments.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.any_value("bytes").alias("bytes")),
-                      "distinct-segments")
-    groups = 1 + (distinct.agg(F.sum(F.length("bytes"))).first()[0] or 0) // SORTED
-    owners = (distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
-              .applyInArrow(_first_owners, "key bigint, segment bigint, first bigint, last bigint, owner bigint"))
-    return (segments.select("key", "segment", "doc_id", "start").join(owners, ["key", "segment"]).where("owner < doc_id")
+    shared = stored(texts.mapInArrow(_hashes, "key bigint, segment bigint, doc_id bigint").groupBy("key")
+                    .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_owner"),
+                         F.min("segment").alias("segment"), F.max("segment").alias("last_segment"))
+                    .where("owner < last_owner")
+                    .select("key", "segment", "owner", (F.col("segment") < F.col("last_segment")).alias("several")), "shared")
+    segments = stored(texts.mapInArrow(
+        _shared_segments(_slots(shared), _slots(shared.where("several"))),
+        "key bigint, segment bigint, doc_id bigint, start bigint, strings bigint, bytes binary"), "segments")
+    differing = segments.where("bytes is not null")
+    groups = 1 + (differing.agg(F.sum(F.length("bytes"))).first()[0] or 0) // SORTED
+    runs = (differing.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.any_value("bytes").alias("bytes"))
+            .groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
+            .applyInArrow(_first_owners, "key bigint, segment bigint, first bigint, last bigint, owner bigint"))
+    whole = shared.where("not several").select("key", "segment", F.lit(0).alias("first"), F.lit(None).alias("last"), "owner")
+    return (segments.drop("bytes").join(whole.unionByName(runs), ["key", "segment"]).where("owner < doc_id")
             .select("doc_id", (F.col("start") + F.col("first")).alias("begin"),
-                    (F.col("start") + F.col("last") + (LENGTH - 1)).alias("end")))
+                    (F.col("start") + F.coalesce("last", "strings") + (LENGTH - 1)).alias("end")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
