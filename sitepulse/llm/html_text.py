@@ -1,9 +1,10 @@
 """Visible text of web pages, laid out as a browser without graphics would.
 
 A tree builder adds the end tags that HTML lets authors leave out and keeps the
-open elements on a stack. Text of hidden elements is left out. Blocks start on
-new lines, paragraphs and headings stand between blank lines, list items are
-marked and indented, and table cells are padded so that columns line up.
+open elements on a stack. Text that the page's own styles hide on a wide screen
+is left out. Blocks start on new lines, paragraphs and headings stand between
+blank lines, list items are marked and indented, and table cells are padded so
+that columns line up.
 """
 
 from __future__ import annotations
@@ -11,17 +12,23 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript noframes iframe object svg math title select datalist audio video "
-                   "canvas textarea".split())
+HIDDEN = frozenset("head script style template noscript noframes iframe object title datalist audio video canvas "
+                   "annotation annotation-xml".split())
+DRAWINGS = frozenset(("svg", "math"))
+# Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask marker pattern".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd "
                             "tr caption figcaption details summary hr legend center hgroup menu search dialog".split())
+# These start on new lines as well, but may stand in a paragraph.
+LINES = BLOCKS | frozenset("option optgroup textarea text foreignobject".split())
 CELLS = frozenset(("td", "th"))
 # An opening tag ends these open elements, up to the nearest of the limits.
 IMPLIED = {
@@ -34,18 +41,109 @@ IMPLIED = {
     "tbody": ({"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 _BLANKS = str.maketrans("\t\n\r\f", "    ")
 _WHITE = re.compile("  +")
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
-_INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.IGNORECASE)
+# Width in pixels of the screen that pages are laid out for.
+SCREEN = 1280
+UNSEEN = frozenset(("none", "hidden", "collapse"))
+_UNREAD = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_STYLE_PART = re.compile(r"""((?:[^{};"']++|"[^"]*+"|'[^']*+'|["'])*+)([{};]|\Z)""")
+_DECLARATION = re.compile(r"\s*(display|visibility)\s*:\s*([a-z-]+)[^!]*(!\s*important)?", re.IGNORECASE)
+_WIDTH = re.compile(r"\(\s*(?:(min|max)-width\s*:|width\s*([<>])=?)\s*([\d.]+)(px|r?em)\s*\)")
+_NAME = re.compile(r"[.#]?(?:[\w-]|\\.)+")
+_COMPOUND = re.compile(r"\*?(?:[.#]?(?:[\w-]|\\.)+)*+")
 # A comment, a tag with quoted attributes, or what else browsers skip as one.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>"""
                   r"""|<[!?/][^>]*+>""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 # Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title noframes iframe".split())
-_SIMPLE = re.compile(r"[.#]?[\w-]+$")
+
+
+def on_screen(media: str) -> bool:
+    """Whether a media query holds on a wide screen. Conditions on anything but the width do not."""
+    for query in media.lower().split(","):
+        kind, *conditions = (x.strip() for x in re.split(r"\band\b", query.replace("only ", "")))
+        if kind.startswith("("):
+            kind, conditions = "all", [kind, *conditions]
+        widths = [_WIDTH.fullmatch(x) for x in conditions]
+        if kind in ("", "all", "screen", "not print") and all(widths):
+            limits = [(w[1] == "min" or w[2] == ">", float(w[3]) * (1 if w[4] == "px" else 16)) for w in widths]
+            if all(n <= SCREEN if least else n >= SCREEN for least, n in limits):
+                return True
+    return False
+
+
+def attributes_of(rest: str) -> dict[str, str]:
+    """The attributes that follow a tag's name."""
+    return {a.lower(): unescape(v.strip("\"'")) for a, v in _ATTRIBUTE.findall(rest)} if rest.strip(" /") else {}
+
+
+class Styles:
+    """The rules of a page that show or hide elements."""
+
+    def __init__(self) -> None:
+        self.rules: dict[str, list[tuple]] = {}  # by a name that the element must have
+        self.count = 0
+
+    def read(self, sheet: str) -> None:
+        """Add the rules of a style sheet that apply to a wide screen."""
+        blocks = [(True, "")]  # of open blocks: whether they apply, and to which selectors
+        for text, mark in _STYLE_PART.findall(_UNREAD.sub(" ", sheet)):
+            (applies, selectors), text = blocks[-1], text.strip()
+            if mark != "{":
+                if applies and selectors and (found := _DECLARATION.match(text)):
+                    self.add(selectors, found[1].lower(), found[2].lower(), bool(found[3]))
+                if mark == "}" and len(blocks) > 1:
+                    blocks.pop()
+            elif text.lower().startswith("@media"):
+                blocks.append((applies and on_screen(text[6:]), selectors))
+            elif text.startswith("@"):
+                blocks.append((applies and text.lower().startswith(("@supports", "@layer")), selectors))
+            else:
+                blocks.append((applies and not selectors, text))
+
+    def add(self, selectors: str, kind: str, value: str, important: bool) -> None:
+        for selector in selectors.split(","):
+            parts = selector.replace(">", " > ").split()
+            steps = [p for p in parts if p != ">"]
+            # Scripts change the classes of outer elements, so only its own names hide an element.
+            if not steps or not all(map(_COMPOUND.fullmatch, steps)) or (len(steps) > 1 and value in UNSEEN):
+                continue
+            names = [frozenset(n.replace("\\", "") if n[0] in ".#" else n.lower() for n in _NAME.findall(p)) for p in steps]
+            direct = [b == ">" for a, b in zip(parts, [*parts[1:], ""], strict=True) if a != ">"]
+            every = [n[0] for step in names for n in step]
+            ids, classes = every.count("#"), every.count(".")
+            self.count += 1
+            self.rules.setdefault(max(names[-1], default="*"), []).append(
+                ((important, False, ids, classes, len(every) - ids - classes, self.count),
+                 names[-1], list(zip(names, direct, strict=True))[-2::-1], kind, value))
+
+    def of(self, names: set[str], outer: list[tuple], attributes: dict[str, str]) -> dict[str, str]:
+        """The display and visibility that are set for an element; the strongest rule wins."""
+        found = [((False, False, -1), "display", "none")] if "hidden" in attributes else []
+        for name in self.rules.keys() & names:
+            found += [(rank, kind, value) for rank, own, around, kind, value in self.rules[name]
+                      if own <= names and (not around or self.inside(around, outer))]
+        for part in attributes.get("style", "").split(";"):
+            if declaration := _DECLARATION.match(part):
+                found.append(((bool(declaration[3]), True), declaration[1].lower(), declaration[2].lower()))
+        return {kind: value for _, kind, value in sorted(found, key=itemgetter(0))}
+
+    @staticmethod
+    def inside(around: list[tuple[frozenset[str], bool]], outer: list[tuple]) -> bool:
+        """Whether the open elements have the names that a selector asks of them, innermost first."""
+        at = len(outer)
+        for names, direct in around:
+            at -= 1
+            while at >= 0 and not names <= outer[at][2]:
+                at = -1 if direct else at - 1
+            if at < 0:
+                return False
+        return True
 
 
 class Flow:
@@ -86,13 +184,16 @@ class Flow:
 class Page:
     """Lays out one page; feed it the source, then read ``text()``."""
 
-    def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it hides its content
-        self.hidden = self.pre = 0
+    def __init__(self, styles: Styles | None = None) -> None:
+        # Tag, whether it takes its content away, its names, and whether text around it is invisible.
+        self.open: list[tuple[str, bool, set[str], bool]] = []
+        self.hidden = self.pre = self.drawings = 0
+        self.invisible = False
         self.flows = [Flow()]
         self.lists: list[list] = []  # of open lists: next number or None, mark still to be written
         self.tables: list[list[list[str]]] = []
-        self.selectors: set[str] = set()
+        self.reads, self.styles = styles is None, styles or Styles()
+        self.begun = self.late = False  # whether there are elements, and rules that follow them
 
     def feed(self, source: str) -> None:
         """Read a whole page, and end what it leaves open."""
@@ -105,12 +206,17 @@ class Page:
             if name and (tag[1] or tag[4]):
                 self.end_tag(name)
             elif name:
-                self.start_tag(name, tag[3] or tag[6] or "")
-                if name in RAW:
+                rest = tag[3] or tag[6] or ""
+                self.start_tag(name, rest)
+                if name in RAW and not (self.drawings and rest.endswith("/")):
                     end = re.compile(f"</{name}", re.IGNORECASE).search(source, at)
                     stop = end.start() if end else len(source)
-                    if name == "style":
-                        self.style_rules(source[at:stop])
+                    if name == "style" and self.reads:
+                        self.style_rules(source[at:stop], attributes_of(rest).get("media", ""))
+                    elif name == "textarea":
+                        self.pre += 1
+                        self.text_run(source[at:stop].removeprefix("\n"))
+                        self.pre -= 1
                     at = stop
         if at < len(source):
             self.text_run(source[at:])
@@ -118,20 +224,16 @@ class Page:
             self.leave(*self.open.pop())
         self.flows[0].end()
 
-    def style_rules(self, sheet: str) -> None:
-        for selectors, rules in _RULE.findall(sheet):
-            if _INVISIBLE.search(rules):
-                self.selectors |= {x for s in selectors.split(",") if _SIMPLE.match(x := s.strip())}
-
-    def invisible(self, tag: str, attributes: dict[str, str]) -> bool:
-        if not attributes:
-            return tag in HIDDEN or tag in self.selectors
-        names = {tag, f"#{attributes.get('id')}", *(f".{c}" for c in attributes.get("class", "").split())}
-        return (tag in HIDDEN or "hidden" in attributes or bool(names & self.selectors)
-                or bool(_INVISIBLE.search(attributes.get("style", ""))))
+    def style_rules(self, sheet: str, media: str) -> None:
+        if on_screen(media) and not any(e[0] in ("noscript", "template") for e in self.open):
+            before = self.styles.count
+            self.styles.read(sheet)
+            self.late |= self.begun and self.styles.count > before
 
     def start_tag(self, tag: str, rest: str) -> None:
-        attributes = {a.lower(): unescape(v.strip("\"'")) for a, v in _ATTRIBUTE.findall(rest)} if rest.strip(" /") else {}
+        attributes = attributes_of(rest)
+        if self.drawings and tag in BLOCKS:  # a drawing holds no blocks but in some of its parts
+            self.end_elements(DRAWINGS, {"foreignobject", "desc", "mtext", "annotation-xml"})
         if tag in BLOCKS:  # a paragraph holds no blocks
             self.end_elements({"p"}, {"td", "th", "table", "button", "div", "li"} if tag != "p" else {"td", "th", "table", "button"})
         if tag in BLOCKS and tag not in ("html", "head", "body") and self.open and self.open[-1][0] == "head":
@@ -144,12 +246,22 @@ class Page:
                     self.flows[-1].begin("")
                 self.flows[-1].end()
             return
-        hides = self.invisible(tag, attributes)
-        self.open.append((tag, hides))
+        if rest.endswith("/") and (self.drawings or tag in DRAWINGS):
+            return
+        names = {"*", tag}
+        if attributes:
+            names |= {f"#{attributes.get('id')}", *(f".{c}" for c in attributes.get("class", "").split())}
+        style = self.styles.of(names, self.open, attributes) if attributes or self.styles.rules else {}
+        hides = tag in HIDDEN or bool(self.drawings and tag in UNDRAWN) or style.get("display") == "none"
+        self.begun |= tag not in HIDDEN and tag != "html"
+        self.open.append((tag, hides, names, self.invisible))
         self.hidden += hides
+        self.drawings += tag in DRAWINGS
+        if (visibility := style.get("visibility", "inherit")) not in ("inherit", "unset"):
+            self.invisible = visibility in UNSEEN
         if self.hidden:
             return
-        if tag in BLOCKS:
+        if tag in LINES:
             self.flows[-1].end(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
         if tag in ("ul", "ol", "menu"):
             start = attributes.get("start", "")
@@ -167,7 +279,7 @@ class Page:
         self.pre += tag == "pre"
 
     def end_tag(self, tag: str) -> None:
-        if tag == "p" and not any(t == "p" for t, _ in self.open):
+        if tag == "p" and not any(e[0] == "p" for e in self.open):
             if not self.hidden:
                 self.flows[-1].end(True)
             return
@@ -186,7 +298,9 @@ class Page:
         while at is not None and len(self.open) > at:
             self.leave(*self.open.pop())
 
-    def leave(self, tag: str, hides: bool) -> None:
+    def leave(self, tag: str, hides: bool, _names: set[str], invisible: bool) -> None:
+        self.invisible = invisible
+        self.drawings -= tag in DRAWINGS
         if self.hidden:
             self.hidden -= hides
             return
@@ -196,7 +310,7 @@ class Page:
             self.flows.pop()
             self.tables[-1][-1].append("\n".join(flow.lines))
             return
-        if tag in BLOCKS:
+        if tag in LINES:
             flow.end(tag in SPACED and not (tag in ("ul", "ol") and len(self.lists) > 1))
         if tag in ("ul", "ol", "menu") and self.lists:
             self.lists.pop()
@@ -222,7 +336,7 @@ class Page:
         return "  " * (len(self.lists) - 1) + ("- " if number is None else f"{number}. ")
 
     def text_run(self, data: str) -> None:
-        if self.hidden:
+        if self.hidden or self.invisible:
             return
         flow, data = self.flows[-1], unescape(data) if "&" in data else data
         if self.pre:
@@ -256,6 +370,9 @@ def page_text(html: str | None) -> str:
     """The visible text of one page; empty for null."""
     page = Page()
     page.feed(html or "")
+    if page.late:  # rules also apply to the elements before them
+        page = Page(page.styles)
+        page.feed(html or "")
     return page.text()
 
 

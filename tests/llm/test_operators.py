@@ -252,6 +252,16 @@ def test_nearest_vectors_and_ties(spark):
     ("<pre>a\n  b\n\nc</pre>d", "a\n  b\n\nc\n\nd"),
     ("</td></table></li>x &lt;&copy;", "x <©"),
     ("<div>" * 3000 + "deep", "deep"),
+    ("<style>@media print{.m{display:none}}@media (max-width:600px){.m{display:none}}</style><p class=m>menu", "menu"),
+    ("<style media=print>p{display:none}</style><noscript><style>p{display:none}</style></noscript><p>a", "a"),
+    ("<style>.m{display:none}@media screen and (min-width:48em){.md\\:b{display:block}}</style><p class='m md:b'>a<p class=m>b", "a"),
+    ("<style>.m{display:none}/* } */.m{display:block}</style><p class=m>a", "a"),
+    ("<style>.m{display:none}</style><p class=m>a<style>.m{display:block}</style>", "a"),
+    ("<style>.m{display:none}.on>.m{display:block}</style><div class=on><p class=m>a</div><div><p class=m>b</div>", "a"),
+    ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div>", "b"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math>", "x=2"),
+    ("<svg><title>t</title><defs/><path d='M0'/><text>one</text><text>two</text></svg>", "one\ntwo"),
+    ("<p>Size <select><option>S<option>M</select><textarea>\na\n b</textarea>", "Size\nS\nM\na\n b"),
     (None, ""),
 ])
 def test_page_text(html, text):
