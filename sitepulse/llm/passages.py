@@ -5,7 +5,8 @@ it, so equal strings meet wherever they stand. Neighbouring strings mostly share
 that hash and travel as one segment. Where all segments of a hash are equal, the
 first document with that hash has them first. Only the bytes of the others are
 compared: their sorted suffixes bring equal strings together and so tell the first
-document that has each.
+document that has each. A hash that very many segments share, as at the edges of a
+widespread passage, would fill one task; there every string goes by its own hash.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ FILTER_BITS = 26
 REACH = LENGTH - ANCHOR + 1
 # Bytes of segments that one task sorts at a time, on average.
 SORTED = 500_000
+# Segments that share a hash, up to which one task compares them.
+CROWD = 1000
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,6 +142,27 @@ def _first_owners(table: pa.Table) -> pa.Table:
                      pa.array(owners[runs])], ["key", "segment", "first", "last", "owner"])
 
 
+def _crowded_owners(segments: DataFrame) -> DataFrame:
+    """What ``_first_owners`` finds, for segments that are too many for one task.
+
+    Strings that only one document has are left out."""
+    strings = (segments.groupBy("key", "segment")
+               .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_owner"), F.any_value("bytes").alias("bytes"))
+               .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)))
+               .withColumn("string", F.expr(f"xxhash64(substring(bytes, at + 1, {LENGTH}))")).drop("bytes"))
+    owners = (strings.groupBy("key", "string").agg(F.min("owner").alias("owner"), F.max("last_owner").alias("last_owner"))
+              .where("owner < last_owner").drop("last_owner"))
+    # One bit for each string of a segment; runs begin and end where the bit beside is not set.
+    bits = (strings.select("key", "segment", "at", "string").join(owners, ["key", "string"])
+            .groupBy("key", "segment", "owner").agg(F.expr("bit_or(shiftleft(1L, at))").alias("bits")))
+    places = f"sequence(0, {REACH - 1})"
+    return (bits.withColumn("run", F.explode(F.arrays_zip(
+        F.expr(f"filter({places}, i -> getbit(bits & ~shiftleft(bits, 1), i) = 1)").alias("first"),
+        F.expr(f"filter({places}, i -> getbit(bits & ~shiftright(bits, 1), i) = 1)").alias("last"))))
+        .select("key", "segment", F.col("run.first").cast("long").alias("first"),
+                (F.col("run.last") + 1).cast("long").alias("last"), "owner"))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Where documents repeat at least 50 bytes of one with a smaller doc_id.
 
@@ -157,9 +181,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         "key bigint, segment bigint, doc_id bigint, start bigint, strings bigint, bytes binary"), "segments")
     differing = segments.where("bytes is not null")
     groups = 1 + (differing.agg(F.sum(F.length("bytes"))).first()[0] or 0) // SORTED
-    runs = (differing.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.any_value("bytes").alias("bytes"))
+    crowded = stored(differing.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded")
+    runs = (differing.join(crowded, "key", "left_anti").groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.any_value("bytes").alias("bytes"))
             .groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
-            .applyInArrow(_first_owners, "key bigint, segment bigint, first bigint, last bigint, owner bigint"))
+            .applyInArrow(_first_owners, "key bigint, segment bigint, first bigint, last bigint, owner bigint")
+            .unionByName(_crowded_owners(differing.join(crowded, "key", "left_semi"))))
     whole = shared.where("not several").select("key", "segment", F.lit(0).alias("first"), F.lit(None).alias("last"), "owner")
     return (segments.drop("bytes").join(whole.unionByName(runs), ["key", "segment"]).where("owner < doc_id")
             .select("doc_id", (F.col("start") + F.col("first")).alias("begin"),

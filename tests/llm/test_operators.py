@@ -136,7 +136,8 @@ def test_targets_share_what_small_sources_cannot_take(spark):
     assert targets == pytest.approx({"a": 30.0, "b": 1980 * 2 / 3, None: 1980 / 3})
 
 
-def test_passages_equal_brute_force(documents, by_id):
+def without_passages(by_id):
+    """The passage report, from a table of all strings of 50 bytes."""
     owner, expected = {}, {}
     for doc_id, text in sorted(by_id.items()):
         data = (text or "").encode()
@@ -147,10 +148,32 @@ def test_passages_equal_brute_force(documents, by_id):
         kept = bytes(c for c, g in zip(data, gone, strict=False) if not g)
         runs = int((np.diff(np.concatenate(([0], gone)).astype(int)) == 1).sum())
         expected[doc_id] = (len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_passages_equal_brute_force(documents, by_id):
+    expected = without_passages(by_id)
     assert {r[0]: tuple(r)[1:] for r in passages.passage_report(documents).collect()} == expected
     assert any(e[1] for e in expected.values())
 
 
+def test_widespread_passage_does_not_fill_one_task(spark, monkeypatch):
+    """Made-up letters around one passage that all documents share; some documents are copies."""
+    rng = random.Random(8)
+    passage, *around = ("".join(rng.choices("abcd ", k=n)) for n in (150, *[70] * 2600))
+    by_id = {i: around[i % 1300] + passage + around[i % 1300 + 1300] for i in range(1500)}
+    first_owners = passages._first_owners
+
+    def bounded(table):
+        _, alike = np.unique(table.column("key").to_numpy(), return_counts=True)
+        assert alike.max(initial=0) <= 1000
+        return first_owners(table)
+
+    monkeypatch.setattr(passages, "_first_owners", bounded)
+    documents = spark.createDataFrame(list(by_id.items()), "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in passages.passage_report(documents).collect()} == without_passages(by_id)
+
+
 def test_first_of_repeated_lines_stays(documents, by_id):
     kept = {r["doc_id"]: r for r in lines.without_repeated_lines(documents).collect()}
     assert kept.keys() == by_id.keys()
