@@ -9,6 +9,7 @@ mix is everything that leaves by then, in order of finish time.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,47 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_pa
                     F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
+def _fitting(table: pa.Table) -> pa.Table:
+    """Of one source's next documents, those that go in, and the words left after each."""
+    table = table.sort_by("place")
+    left, taken = table.column("left")[0].as_py(), []
+    for begin, size in zip(table.column("begin").to_pylist(), table.column("size").to_pylist(), strict=True):
+        if size < 2 * left:
+            left -= size
+            taken.append((begin, left))
+    columns = zip(*taken, strict=True) if taken else ([], [])
+    return pa.table([pa.array([table.column("line")[0].as_py()] * len(taken), pa.string()),
+                     *(pa.array(c, pa.int64()) for c in columns)], ["line", "begin", "left"])
+
+
+def _last_documents(queued: DataFrame, most_passes: int) -> DataFrame:
+    """What goes in from where a source's longest document would no longer fit by half.
+
+    Returns ``line``, ``begin`` and ``lefts``, the words left after each time that the
+    document goes in. A document that does not fit takes no room from the next ones.
+    The first stretch of the queue is as long as a few of the longest documents and
+    mostly fills the source; what is left then goes to short documents further on."""
+    steps = (F.col("place") - F.col("goal")) / F.col("longest") + 0.5
+    rows = (queued.where("size > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1))))
+            .withColumn("place", F.col("begin") + F.col("source_size") * F.col("turn"))
+            .where("2 * (goal - place) <= longest")
+            .select("line", "begin", "place", "size", "goal", steps.alias("steps")))
+    left = stored(rows.groupBy("line").agg((F.max(F.col("goal") - F.col("place"))).alias("left")), "left")
+    taken, first, last = [], 0, 4
+    while True:
+        near = rows.where((F.col("steps") >= first) & (F.col("steps") < last)).join(left, "line").where("size < 2 * left")
+        taken.append(stored(near.select("line", "begin", "place", "size", "left").groupBy("line")
+                            .applyInArrow(_fitting, "line string, begin bigint, left bigint"), "fitting"))
+        left = stored(left.unionByName(taken[-1].select("line", "left")).groupBy("line").agg(F.min("left").alias("left")), "left")
+        if rows.where(F.col("steps") >= last).join(left, "line").where("size < 2 * left").isEmpty():
+            break
+        first, last = last, last * 16
+    every = taken[0]
+    for more in taken[1:]:
+        every = every.unionByName(more)
+    return stored(every.groupBy("line", "begin").agg(F.sort_array(F.collect_list("left"), asc=False).alias("lefts")), "last")
+
+
 def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_passes: int = MOST_PASSES,
         seed: int = 0, cut_last: bool = False) -> DataFrame:
     """When each document leaves for the mix, with its source's size and target.
@@ -55,9 +97,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_passes: i
     ``target``, ``taken`` (words that the mix takes, repeats counted) and
     ``finish_times``, one for each time that it takes the document.
 
-    The document that crosses its source's target goes in whole if at least half
-    of it fits, so a source ends within half a document of its target. With
-    ``cut_last`` it goes in up to the target, which is then met to the word. The
+    A document that crosses its source's target goes in whole if more than half of
+    it fits. Otherwise it is passed over and the next ones are tried, so a source
+    ends within half of its shortest document below its target, or within half of the
+    last one above. With ``cut_last`` the document that crosses the target goes in
+    up to it, and the target is met to the word. The
     order depends only on doc_id and ``seed``. A null text has size 0 and is never
     taken, a null source is a source, and equal rows follow each other."""
     order = F.xxhash64("doc_id", F.lit(seed))
@@ -75,22 +119,32 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_passes: i
     within = (Window.partitionBy("line", "slice").orderBy("order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     queued = sized.withColumn("own", F.sum("size").over(within)).join(begins, ["line", "slice"])
-    goal = F.round("target").cast("long")
+    queued = (queued.withColumn("begin", F.col("sent") + F.col("own") - F.col("size"))
+              .withColumn("goal", F.round("target").cast("long")))
+    if cut_last:
+        queued = queued.withColumn("lefts", F.array().cast("array<bigint>"))
+    else:
+        longest = sized.groupBy("line").agg(F.max("size").alias("longest"))
+        queued = stored(queued.join(longest, "line"), "queued")
+        queued = queued.join(_last_documents(queued, most_passes), ["line", "begin"], "left")
 
     def words(turn: int) -> Column:
-        fits = goal - (F.col("sent") + F.col("own") - F.col("size") + F.col("source_size") * turn)
+        fits = F.col("goal") - (F.col("begin") + F.col("source_size") * turn)
         if cut_last:
             return F.greatest(F.lit(0), F.least("size", fits))
-        return F.when(fits * 2 > F.col("size"), F.col("size")).otherwise(0)
+        return F.when(fits * 2 > F.col("longest"), F.col("size")).otherwise(0)
 
     def leaves(turn: int) -> Column:
-        sent = F.col("sent") + F.col("own") + F.col("source_size") * turn
+        sent = F.col("begin") + F.col("size") + F.col("source_size") * turn
         return F.when(words(turn) > 0, F.least(sent / F.col("target"), F.lit(1.0)))
 
     turns = range(most_passes)
+    # An empty document begins where the next one does.
+    lefts = F.coalesce(F.when(F.col("size") > 0, F.col("lefts")), F.array().cast("array<bigint>"))
+    last = F.transform(lefts, lambda left: F.least((F.col("goal") - left) / F.col("target"), F.lit(1.0)))
     return queued.select("doc_id", "source", "size", "source_size", "target",
-                         sum((words(turn) for turn in turns), F.lit(0)).cast("long").alias("taken"),
-                         F.array_compact(F.array(*(leaves(turn) for turn in turns))).alias("finish_times"))
+                         (sum((words(turn) for turn in turns), F.lit(0)) + F.size(lefts) * F.col("size")).cast("long").alias("taken"),
+                         F.concat(F.array_compact(F.array(*(leaves(turn) for turn in turns))), last).alias("finish_times"))
 
 
 def mixed_documents(documents: DataFrame, **options: object) -> DataFrame:

@@ -130,6 +130,24 @@ def test_mix_meets_its_targets(documents, by_id):
     assert (rows["taken"] <= 3 * rows["size"]).all()
 
 
+@pytest.mark.parametrize("sizes", [[10] * 400 + [10_000], [0, 3, 7, 40, 900, 2500] * 40 + [20_000, 1]])
+def test_mix_passes_over_documents_that_do_not_fit(spark, sizes):
+    """Made-up documents, one of them longer than its source's target."""
+    rows = [(i, "w " * n, "a") for i, n in enumerate(sizes)] + [(-1 - i, "w " * 50, "b") for i in range(sum(sizes) // 100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    order = [r[0] for r in documents.where("source = 'a'").orderBy(F.xxhash64("doc_id", F.lit(0))).select("doc_id").collect()]
+    mixed = {r["doc_id"]: r for r in mixing.mix(documents, weights=(1, 3)).where("source = 'a'").collect()}
+    target = mixed[0]["target"]
+    sent, leaves = 0, {i: [] for i in order}
+    for i in order * 3:
+        if 0 < sizes[i] < 2 * (round(target) - sent):
+            sent += sizes[i]
+            leaves[i].append(min(sent / target, 1))
+    assert {i: r["finish_times"] for i, r in mixed.items()} == {i: pytest.approx(x) for i, x in leaves.items()}
+    assert {i: r["taken"] for i, r in mixed.items()} == {i: len(x) * sizes[i] for i, x in leaves.items()}
+    assert abs(sent - target) <= 6
+
+
 def test_targets_share_what_small_sources_cannot_take(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
