@@ -62,6 +62,27 @@ def test_repeated_refresh_adds_nothing(spark, sf_dir):
 
 
 
+def test_refresh_cleans_with_the_whole_history(spark, data_root, monkeypatch):
+    """Thresholds and models are fitted on the history, however far back it goes."""
+    inp = Inputs(spark, str(data_root / "sf0.001"))
+    old = inp.history.limit(5).withColumn("ts", F.expr("ts - interval 3 years")).select(inp.history.columns)
+    stores = refresh.Stores(sp_session.scratch_path(spark, "test-deploy"))
+    readings, marks = refresh.initialize(spark, stores, inp.history.unionByName(old), inp.marks)
+    good, _ = documents.split_event_time(inp.documents)
+
+    class Seen(Exception):
+        pass
+
+    def detail_table(_spark, history, *_):
+        raise Seen(history.count())
+
+    monkeypatch.setattr(refresh.clean_plan, "detail_table", detail_table)
+    with pytest.raises(Seen) as seen:
+        refresh.run_once(spark, good, inp.frame_profile, inp.horizons, inp.range_rules, None,
+                         readings, marks, stores, "a")
+    assert seen.value.args == (readings.read().count(),)
+
+
 def test_refresh_stream_resumes(spark, data_root):
     from test_streaming import landing, split_feed
     from sitepulse.sources import store as st
