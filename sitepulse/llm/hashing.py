@@ -73,10 +73,13 @@ def text_groups(column: pa.Array, most: int = BLOCK) -> Iterator[tuple[int, int,
         first = last
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and where each text's words begin in that list."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray,
+                between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and where each text's words begin in that list.
+
+    ``between`` says of each byte value whether it separates words."""
     space = np.ones(len(data) + 2, bool)
-    space[1:-1] = _SPACE[data]
+    space[1:-1] = between[data]
     inside = ~space[1:-1]
     begins, ends = inside & space[:-2], inside & space[2:]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]  # a word never spans two texts
@@ -89,12 +92,17 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word, and where each text's words begin in that list."""
     starts, ends, first = word_ranges(data, offsets)
+    return hashed_ranges(data, starts, ends), first
+
+
+def hashed_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each of the ascending, separate ranges of ``data``, with A-Z lower-cased."""
     hashes, a = np.empty(len(starts), np.uint64), 0
     while a < len(starts):  # words in blocks, so that one huge text needs no huge temporaries
         b = max(a + 1, int(np.searchsorted(ends, starts[a] + BLOCK, "right")))
         hashes[a:b] = range_hashes(_LOWER[data[starts[a]:ends[b - 1]]], starts[a:b] - starts[a], ends[a:b] - starts[a])
         a = b
-    return hashes, first
+    return hashes
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:

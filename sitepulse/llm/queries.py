@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitepulse.llm import (
     fingerprints,
     html_text,
+    language_id,
     language_model,
     lines,
     mixing,
@@ -22,6 +23,8 @@ from sitepulse.llm import (
     packing,
     passages,
     quality,
+    ranked_search,
+    vector_codes,
 )
 from sitepulse.llm.storage import read_table
 
@@ -90,3 +93,19 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
                                         _remainder(7) != 2)
     return scores.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out of training."""
+    found = language_id.identify(read_table(spark, folder, "documents"), _remainder(5) != 0)
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codebook entries, with the error that this leaves."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"))
