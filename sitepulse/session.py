@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -109,3 +111,22 @@ def cut_lineage(df, spark: SparkSession, name: str):
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable]:
+    """Gives a function like :func:`cut_lineage` whose tables last until the block
+    ends: whatever is made of them must be written by then."""
+    made: list[str] = []
+
+    def keep(df, name: str):
+        made.append(scratch_path(spark, name))
+        df.write.mode("error").parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

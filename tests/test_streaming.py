@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import brute_force as ref
 from compare import assert_same_rows, odd_or_smallest
 from sitepulse.plans.common import Inputs
-from sitepulse.streaming import jobs, sources, state
+from sitepulse.streaming import jobs, sources
 
 
 def split_feed(spark, data_root, folder, parts: int) -> list[str]:
@@ -113,38 +113,127 @@ def test_meter_consumption_matches_brute_force(spark, data_root):
     assert_same_rows(actual, expected)
 
 
-def test_meter_consumption_resumes(spark, data_root):
-    cols = ["source_id", "site_id", "device", "received", "presentvalue", "consumption", "duration_s"]
-    once = jobs.meter_consumption(spark, str(data_root / odd_or_smallest())).toPandas()
-    resumed = run_twice(spark, data_root, odd_or_smallest(), jobs.start_meter_consumption,
-                        lambda out: spark.read.schema(state.METER_OUTPUT).parquet(out).toPandas())
-    assert resumed["source_id"].is_unique
-    late_ids = set(resumed.loc[resumed["late"] == 1, "source_id"])
-    # A reading whose predecessor arrived after it was emitted keeps the value
-    # it was emitted with; every other reading equals the single pass.
-    once = once.sort_values(["site_id", "device", "received", "source_id"])
-    valid_id = once["source_id"].where(once["presentvalue"].notna())
-    once["prev_id"] = valid_id.groupby([once["site_id"], once["device"]]).transform(
-        lambda s: s.shift(1).ffill())
-    affected = once["source_id"].isin(late_ids) | once["prev_id"].isin(late_ids)
-    on_time = resumed[~resumed["source_id"].isin(set(once.loc[affected, "source_id"]))][cols]
-    assert_same_rows(on_time, once[~affected][cols])
-
-
-def test_air_events_resume(spark, data_root):
-    once = jobs._air_events(spark, str(data_root / odd_or_smallest())).drop("batch").toPandas()
-    resumed = run_twice(spark, data_root, odd_or_smallest(),
-                        lambda s, out, cp: jobs.start_air_events(
-                            s, Inputs(spark, str(data_root / odd_or_smallest())).frame_profile, out, cp),
-                        lambda out: sources.BatchTable(spark, f"{out}/events")
-                        .read(None).drop("batch").toPandas())
-    assert not resumed.duplicated(["source_id", "bucket"]).any()
-    assert set(zip(resumed.source_id, resumed.bucket)) == set(zip(once.source_id, once.bucket))
-    # Rows that arrived in order get exactly the single-pass values.
-    on_time = resumed[resumed["late"] == 0].drop(columns=["late"])
-    keys = set(zip(on_time.source_id, on_time.bucket))
-    same = once[[k in keys for k in zip(once.source_id, once.bucket)]].drop(columns=["late"])
-    assert_same_rows(on_time, same)
+def in_any_order(spark, data_root, tmp_path, start, parts: int = 4):
+    """Run a stream over the feed dealt at random into files, one file a batch, with a
+    restart in between; every document comes a second time in some later file."""
+    folder = data_root / odd_or_smallest()
+    feed = spark.read.parquet(str(folder / "uplinks.parquet"))
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    again = feed.filter(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(20)) == 0)
+    landed = feed.withColumn("part", part).union(again.withColumn("part", (part + 1) % parts)).persist()
+    for i in range(parts):
+        landed.filter(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/uplinks.parquet")
+        if i in (1, parts - 1):
+            stream = sources.uplink_stream(spark, str(tmp_path), max_files_per_trigger=1)
+            jobs._drain(start(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    landed.unpersist()
+    return f"{tmp_path}/out", str(folder)
+
+
+def test_meter_consumption_in_any_order(spark, data_root, tmp_path):
+    out, folder = in_any_order(spark, data_root, tmp_path, jobs.start_meter_consumption)
+    found = jobs.read_meter_consumption(spark, out)
+    assert found.filter("late = 1").count() > 0
+    assert_same_rows(found.drop("late").toPandas(), meter_brute_force(pd.read_parquet(f"{folder}/uplinks.parquet")))
+
+
+def test_air_events_in_any_order(spark, data_root, tmp_path):
+    profile = Inputs(spark, str(data_root / odd_or_smallest())).frame_profile
+    out, folder = in_any_order(spark, data_root, tmp_path, lambda s, o, cp: jobs.start_air_events(s, profile, o, cp))
+    expected = air_events_brute_force(pd.read_parquet(f"{folder}/uplinks.parquet"), profile.toPandas())
+    assert_same_rows(jobs.read_air_events(spark, out).drop("late").toPandas(), expected)
+    rejects = jobs.read_air_rejects(spark, out).toPandas()
+    assert len(rejects) and rejects["source_id"].is_unique and rejects["reason"].notna().all()
+
+
+def restart_brute_force(uplinks, profile, history, marks) -> pd.DataFrame:
+    """Rows after the marks; each metric's last value from earlier rows, else from history."""
+    rows = air_events_brute_force(uplinks, profile, fill=False)
+    last_ts = {(r.site_id, r.device): r.last_ts for r in marks.itertuples()}
+    known = {}
+    for r in history[history["value"].notna()].sort_values("ts").itertuples():
+        known.setdefault((r.site_id, r.device, r.metric), []).append((r.ts, r.value))
+    out, seen = [], {}
+    for r in rows.sort_values(["bucket", "received", "source_id"]).to_dict("records"):
+        device = (r["site_id"], r["device"])
+        if device in last_ts and r["bucket"] <= last_ts[device]:
+            continue
+        row = [r["source_id"], *device, r["bucket"]]
+        lasts = []
+        for metric, name in (("temperature", "T"), ("humidity", "H"), ("CO2", "CO2"), ("COV", "COV")):
+            before = seen.get((*device, metric))
+            if before is None:
+                older = [v for ts, v in known.get((*device, name), []) if ts < r["bucket"]]
+                before = older[-1] if older else None
+            lasts.append(before)
+            value = None if pd.isna(r[metric]) else r[metric]
+            row.append(before if value is None else value)
+            if value is not None:
+                seen[(*device, metric)] = value
+        out.append([*row, *lasts])
+    metrics = ["temperature", "humidity", "CO2", "COV"]
+    return pd.DataFrame(out, columns=["source_id", "site_id", "device", "bucket", *metrics, *[f"last_{m}" for m in metrics]])
+
+
+def test_air_restart_in_any_order(spark, data_root, tmp_path):
+    inp = Inputs(spark, str(data_root / odd_or_smallest()))
+    out, folder = in_any_order(spark, data_root, tmp_path, lambda s, o, cp: jobs.start_air_restart(
+        s, inp.frame_profile, inp.history, inp.marks, o, cp))
+    expected = restart_brute_force(pd.read_parquet(f"{folder}/uplinks.parquet"), inp.frame_profile.toPandas(),
+                                   inp.history.toPandas(), inp.marks.toPandas())
+    assert len(expected)
+    assert_same_rows(jobs.read_air_restart(spark, out).toPandas(), expected)
+    assert_same_rows(jobs.air_restart(spark, folder).toPandas(), expected)
+
+
+def late_brute_force(uplinks: pd.DataFrame) -> pd.DataFrame:
+    families = ["Air", "LT", "Desk", "TempEx", "Light", "Room", "Son"]
+    docs = uplinks.drop_duplicates("id")
+    docs = docs[[any(f in (d or "") for f in families) for d in docs["device"]]].copy()
+    docs["received"] = [ref.parse_instant(t) for t in docs["ReceivedTimeStamp"]]
+    docs = docs[docs["received"].notna()]
+    out = []
+    for _, device in docs.groupby(["site_id", "device"]):
+        newest = None
+        for stored, rows in device.groupby("_ts"):
+            for r in rows.to_dict("records"):
+                if newest is not None and newest > r["received"]:
+                    behind = (newest - r["received"]) // pd.Timedelta(seconds=1)
+                    out.append((r["id"], r["site_id"], r["device"], r["received"], stored, newest, behind))
+            newest = rows["received"].max() if newest is None else max(newest, rows["received"].max())
+    return pd.DataFrame(out, columns=["source_id", "site_id", "device", "received", "stored_s", "newest_received", "behind_s"])
+
+
+def test_late_readings_in_any_order(spark, data_root, tmp_path):
+    out, folder = in_any_order(spark, data_root, tmp_path, jobs.start_late_readings)
+    expected = late_brute_force(pd.read_parquet(f"{folder}/uplinks.parquet"))
+    assert len(expected)
+    assert_same_rows(jobs.read_late_readings(spark, out).toPandas(), expected)
+    assert_same_rows(jobs.late_readings(spark, folder).toPandas(), expected)
+
+
+def test_a_repeated_or_interrupted_batch_changes_nothing(spark, tmp_path):
+    def rows(*readings):
+        columns = "row_id string, source_id string, site_id string, device string, received timestamp, presentvalue double"
+        return spark.createDataFrame([(i, i, "s", "LT", pd.Timestamp(t).to_pydatetime(), v) for i, t, v in readings], columns)
+
+    table = jobs.meter_table(spark, str(tmp_path))
+    table.add(rows(("a", "2025-01-01 10:00", 5.0), ("c", "2025-01-04 10:00", 9.0)), "batch 0")
+    late = rows(("b", "2025-01-02 10:00", 6.0))
+    write = table.tables.replace
+    # The change stops after its data is written and before its index is.
+    table.tables.replace = lambda change, days, tables: tables["rows"].write.partitionBy("day").parquet(
+        f"{tmp_path}/rows/version=99")
+    table.add(late, "batch 1")
+    table.tables.replace = write
+
+    def consumption():
+        return {r["source_id"]: r["consumption"] for r in jobs.read_meter_consumption(spark, str(tmp_path)).collect()}
+
+    assert consumption() == {"a": 0.0, "c": 4.0}
+    for _ in range(2):
+        jobs.meter_table(spark, str(tmp_path)).add(late, "batch 1")
+        assert consumption() == {"a": 0.0, "b": 1.0, "c": 3.0}
 
 
 def test_bucket_merge_drops_what_came_behind_the_watermark(spark, data_root):
@@ -171,7 +260,7 @@ def test_feed_in_any_order_loses_no_document(spark, data_root, tmp_path):
     assert sorted(split["source_id"]) == sorted(whole["source_id"])
 
 
-def air_events_brute_force(uplinks: pd.DataFrame, profile: pd.DataFrame) -> pd.DataFrame:
+def air_events_brute_force(uplinks: pd.DataFrame, profile: pd.DataFrame, fill: bool = True) -> pd.DataFrame:
     from decimal import ROUND_HALF_EVEN, Decimal
     docs = uplinks[uplinks["device"].fillna("").str.contains("Air")].drop_duplicates("id").copy()
     docs["anchor"] = [ref.parse_instant(t) for t in docs["ReceivedTimeStamp"]]
@@ -191,7 +280,8 @@ def air_events_brute_force(uplinks: pd.DataFrame, profile: pd.DataFrame) -> pd.D
         if m not in rows.columns:
             rows[m] = np.nan
     rows = rows.sort_values(["site_id", "device", "bucket", "received", "id"])
-    rows[metrics] = rows.groupby(["site_id", "device"])[metrics].ffill()
+    if fill:
+        rows[metrics] = rows.groupby(["site_id", "device"])[metrics].ffill()
 
     def stream_round(v):
         if pd.isna(v):
