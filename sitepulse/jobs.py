@@ -3,7 +3,7 @@ holding the input tables and returns a DataFrame."""
 
 from __future__ import annotations
 
-from sitepulse.plans import air, clean, datasets, ingest, refresh, reports
+from sitepulse.plans import air, clean, datasets, ingest, refresh, reports, stored
 from sitepulse.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -29,6 +29,7 @@ JOBS = {
     "decode_frames": air.decoded_frames,
     "dedupe_by_key": datasets.deduped_labels,
     "desk_occupancy_profile": reports.desk_occupancy_profile,
+    "detail_table": stored.detail_table,
     "device_health": reports.device_health,
     "event_buckets": ingest.time_buckets,
     "fill_forward_backward": clean.filled_history,
@@ -39,7 +40,9 @@ JOBS = {
     "high_water_marks": ingest.new_marks,
     "horizon_datasets": datasets.horizon_datasets,
     "hourly_energy_by_site": reports.hourly_energy_by_site,
+    "imputation_models": clean.fitted_models,
     "impute_from_donors": clean.imputed_targets,
+    "impute_with_saved_models": clean.imputed_with_saved_models,
     "incremental_refresh": refresh.incremental_refresh,
     "ingest_readings": ingest.ingest_readings,
     "ingest_summary": ingest.ingest_counts,
@@ -60,18 +63,21 @@ JOBS = {
     "parse_payloads": ingest.payload_maps,
     "pivot_samples": air.first_samples,
     "project_payloads": ingest.typed_payloads,
-    "prune_detail": clean.pruned_wide,
+    "prune_detail": stored.pruned_detail,
     "publish_snapshot": datasets.published_snapshot,
     "quarantine_frames": air.frame_rejects,
     "read_raw_events": ingest.raw_events,
     "recode_occupancy": clean.recoded_occupancy,
+    "refresh_stored_tables": stored.refreshed_tables,
     "resample_grid": air.sample_grid,
     "room_aggregates": clean.room_summary,
     "scale_units": air.scaled_samples,
     "serving_snapshot": datasets.serving_snapshot,
     "stream_air_events": stream_jobs.air_events,
+    "stream_air_restart": stream_jobs.air_restart,
     "stream_bucket_merge": stream_jobs.bucket_merge,
     "stream_fill_last_known": stream_jobs.fill_last_known,
+    "stream_late_readings": stream_jobs.late_readings,
     "stream_meter_consumption": stream_jobs.meter_consumption,
     "stream_normalize": stream_jobs.normalized_events,
     "tag_metric_groups": clean.metric_groups,

@@ -22,6 +22,7 @@ from sitepulse import session as sp_session
 from sitepulse.functions import calendar
 from sitepulse.operators import counters, fill, impute, quality
 from sitepulse.plans.common import Inputs
+from sitepulse.sources import store
 
 COUNTER = f"{config.METER_DEVICE}_{config.METER_METRIC}"
 AIR_COLS = [f"{config.AIR_DEVICE}_{m}" for m in config.AIR_HISTORY_METRICS]
@@ -94,8 +95,9 @@ def interpolated_columns(columns: list[str]) -> list[str]:
             and not c.startswith("Desk_all")]
 
 
-def desk_aggregates(df: DataFrame, quorum: int = config.ROOM_QUORUM) -> DataFrame:
-    """Desk_all_* columns from the per-desk columns of each row."""
+def desk_aggregates(df: DataFrame, quorum: int = config.ROOM_QUORUM, recode: bool = False) -> DataFrame:
+    """Desk_all_* columns from the per-desk columns of each row. With ``recode``, an
+    occupied desk is still 1 in the table and counts 2 in the sum."""
     def values(metric):
         return F.array_compact(F.array(*[q(c) for c in DESK_COLS[metric]]))
 
@@ -106,7 +108,7 @@ def desk_aggregates(df: DataFrame, quorum: int = config.ROOM_QUORUM) -> DataFram
         var = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n
         return F.when(n >= quorum, mean), F.when(n >= quorum, F.sqrt(var))
 
-    occ = values("occupancy")
+    occ = F.transform(values("occupancy"), lambda x: quality.recode_occupancy(x)) if recode else values("occupancy")
     t_mean, t_std = mean_std("temperature")
     h_mean, h_std = mean_std("humidity")
     return df.select(
@@ -122,35 +124,47 @@ def with_local_calendar(df: DataFrame, zone: str = config.LOCAL_ZONE) -> DataFra
     return df.select("*", *[cal[c].alias(c) for c in config.LOCAL_CALENDAR_COLUMNS])
 
 
-def detail_table(spark: SparkSession, history: DataFrame, rules: DataFrame,
-                 donor_config: DataFrame | None = None, model_dir: str | None = None,
-                 checkpoint: bool = True) -> DataFrame:
-    """The detail table (clean table plus per-desk columns and seg_id).
+# Columns that the detail table adds to the declared channels, in order.
+DETAIL_COLUMNS = (["duration_h", "cons", "cons_rate", "seg_id", "air_is_synthetic", "Desk_all_occupancy_sum"]
+                  + [f"Desk_all_{m}_{s}" for m in ("temperature", "humidity") for s in ("mean", "std")]
+                  + config.LOCAL_CALENDAR_COLUMNS)
 
-    Without ``donor_config`` no imputation and no discrete finalisation run
-    (there are no models to trust)."""
-    wide = wide_table(history)
-    step1 = meter_step(wide)
-    bounds = air_bounds(step1)
-    padded = quality.pad_or_cap(step1, bounds, AIR_COLS).withColumnRenamed(
-        "air_is_synthetic", "Air_is_synthetic").drop("last_air_ts")
-    limits = range_limits(rules)
+
+def prepared_table(history: DataFrame, limits: impute.Limits) -> DataFrame:
+    """Everything but imputation: rows with a valid meter interval, stale Air data padded
+    or cut, values in range, short gaps filled, desk summaries and the local calendar."""
+    metered = meter_step(wide_table(history))
+    padded = quality.pad_or_cap(metered, air_bounds(metered), AIR_COLS).drop("last_air_ts")
     masked = mask_wide(padded, limits)
-    interp = fill.interpolate_short_gaps(masked, ["site_id"], "ts",
-                                         interpolated_columns(masked.columns),
+    filled = fill.interpolate_short_gaps(masked, ["site_id"], "ts", interpolated_columns(masked.columns),
                                          limit=config.INTERPOLATE_LIMIT)
-    enriched = with_local_calendar(desk_aggregates(interp))
-    if checkpoint:
-        enriched = sp_session.cut_lineage(enriched, spark, "detail-enriched")
+    enriched = with_local_calendar(desk_aggregates(filled))
+    return enriched.select("site_id", "ts", *[q(c) for c in [*config.DECLARED_CHANNELS, *DETAIL_COLUMNS]])
+
+
+def finished(table: DataFrame) -> DataFrame:
+    """An imputed table with whole desk and people counts, without the imputation flags."""
+    table = table.drop(*[c for c in table.columns if c.endswith("__imputed")])
+    return impute.finalize(table, DESK_COLS["occupancy"], PEOPLE_COLS)
+
+
+def detail_table(spark: SparkSession, history: DataFrame, rules: DataFrame, donor_config: DataFrame | None = None,
+                 saved_models: DataFrame | None = None) -> DataFrame:
+    """The detail table (clean table plus per-desk columns and seg_id).
+
+    Nulls are filled with ``saved_models`` where given, else with models fitted here.
+    Without ``donor_config`` no imputation and no discrete finalisation run."""
+    limits = range_limits(rules)
+    table = prepared_table(history, limits)
     if donor_config is None:
-        return enriched
-    rules_list = impute.load_rules(donor_config)
-    cut = (lambda d: sp_session.cut_lineage(d, spark, "detail-imputed")) if checkpoint else None
-    model_dir = model_dir or sp_session.scratch_path(spark, "impute-models")
-    imputed, _ = impute.impute(enriched, rules_list, limits, model_dir, checkpoint=cut)
-    flags = [c for c in imputed.columns if c.endswith("__imputed")]
-    finalized = impute.finalize(imputed.drop(*flags), DESK_COLS["occupancy"], PEOPLE_COLS)
-    return finalized
+        return table
+    donors = impute.load_rules(donor_config)
+    if saved_models is not None:
+        models, _ = impute.usable(impute.load_models(saved_models), donors, table)
+    else:
+        table = sp_session.cut_lineage(table, spark, "detail-prepared")
+        models = impute.fit(table, donors, limits)
+    return finished(impute.score(table, models, limits))
 
 
 def prune(detail: DataFrame) -> DataFrame:
@@ -170,12 +184,6 @@ def wide_channels(spark: SparkSession, source_dir: str) -> DataFrame:
     return underscore_columns(wide_table(Inputs(spark, source_dir).history))
 
 
-def pruned_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide table without the per-desk channels."""
-    wide = wide_table(Inputs(spark, source_dir).history)
-    return underscore_columns(wide.drop(*[c for c in wide.columns if c.startswith("Desk_05")]))
-
-
 def clean_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned, range-checked, interpolated, enriched and imputed
     10-minute table per site."""
@@ -310,16 +318,14 @@ def padded_air(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def padding_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One audit record per site whose Air values were padded; appended to
-    an audit table without repeating a recorded run."""
-    from sitepulse.sources import store as st
+    """One audit record per site whose Air values were padded. Records go to the audit
+    table of the folder's deployment, where a run that is recorded stays as it is."""
     runs = quality.padding_runs(_padded(Inputs(spark, source_dir)))
     runs = sp_session.cut_lineage(runs, spark, "padding-runs")
-    path = sp_session.scratch_path(spark, "padding-audit")
-    # A rerun appends nothing: runs already recorded are kept as they are.
-    st.append_new_keys(spark, path, runs, ["site_id", "start_ts", "end_ts"], exists=False)
-    st.append_new_keys(spark, path, runs, ["site_id", "start_ts", "end_ts"], exists=True)
-    return spark.read.parquet(path).select("site_id", "start_ts", "end_ts", "n_rows", "reason")
+    path = f"{sp_session.deployment_path(spark, source_dir)}/padding_audit"
+    key = ["site_id", "start_ts", "end_ts"]
+    store.append_new_keys(spark, path, runs, key, exists=store.path_exists(spark, path))
+    return spark.read.schema(runs.schema).parquet(path).join(runs.select(*key), key, "left_semi").select(runs.columns)
 
 
 def local_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,22 +364,52 @@ def normalized_timezone(spark: SparkSession, source_dir: str,
     return local_to_utc(local, "local_ts", zone)
 
 
+def _stacked(table: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """One row per site, bucket and target: ``targets`` maps a label to its column."""
+    flags = {c: q(f"{c}__imputed") if f"{c}__imputed" in table.columns else F.lit(0) for c in targets.values()}
+    each = [F.struct(F.lit(t).alias("target"), q(c).alias("value"), flags[c].cast("int").alias("imputed"))
+            for t, c in targets.items()]
+    if not each:
+        each = [F.struct(F.lit("").alias("target"), F.lit(0.0).alias("value"), F.lit(0).alias("imputed"))]
+        table = table.limit(0)
+    return table.select("site_id", "ts", F.inline(F.array(*each)))
+
+
+def fitted_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The imputation model of every donor rule, saved for later runs and read back."""
+    inp = Inputs(spark, source_dir)
+    return _fitted(inp, sp_session.cut_lineage(desk_aggregates(wide_table(inp.history), recode=True), spark, "impute-table"))
+
+
+def _fitted(inp: Inputs, table: DataFrame) -> DataFrame:
+    path = sp_session.scratch_path(inp.spark, "imputation-models")
+    impute.save_models(inp.spark, impute.fit(table, impute.load_rules(inp.donor_config), range_limits(inp.range_rules)), path)
+    return inp.spark.read.schema(impute.MODEL_SCHEMA).parquet(path)
+
+
 def imputed_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Donor imputation over the wide table with desk summaries: one row per
     site, bucket and target with the value and whether it was imputed."""
     inp = Inputs(spark, source_dir)
-    wide = wide_table(inp.history)
-    recoded = wide.select(*[(quality.recode_occupancy(q(c)) if c in DESK_COLS["occupancy"] else q(c)).alias(c)
-                            for c in wide.columns])
-    wide = desk_aggregates(recoded)
-    limits = range_limits(inp.range_rules)
-    rules = impute.load_rules(inp.donor_config)
-    cut = lambda d: sp_session.cut_lineage(d, spark, "impute-step")
-    table, _ = impute.impute(wide, rules, limits, sp_session.scratch_path(spark, "impute-models"),
-                             checkpoint=cut)
-    targets = [r.target for r in rules if r.target in table.columns]
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(t).alias("target"), q(t).alias("value"),
-                 F.coalesce(q(f"{t}__imputed"), F.lit(0)).alias("imputed")) for t in targets]))
-    return table.select("site_id", "ts", stacked.alias("r")).select(
-        "site_id", "ts", "r.target", "r.value", "r.imputed")
+    table = sp_session.cut_lineage(desk_aggregates(wide_table(inp.history), recode=True), spark, "impute-table")
+    models = impute.load_models(_fitted(inp, table))
+    columns = {config.column_name(c): c for c in table.columns}
+    targets = {m.target: columns[config.column_name(m.target)] for m in models if config.column_name(m.target) in columns}
+    return _stacked(impute.score(table, models, range_limits(inp.range_rules)), targets)
+
+
+def imputed_with_saved_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same with the models that an earlier run saved. Those that don't fit the present
+    channels and donors are skipped and listed in a table beside the result."""
+    inp = Inputs(spark, source_dir)
+    table = desk_aggregates(wide_table(inp.history), recode=True)
+    models, skipped = impute.usable(impute.load_models(inp.saved_models), impute.load_rules(inp.donor_config), table)
+    spark.createDataFrame([(m.ordinal, m.target, why) for m, why in skipped], "ordinal long, target string, reason string").coalesce(
+        1).write.parquet(sp_session.scratch_path(spark, "skipped-models"))
+    columns = {config.column_name(c): c for c in table.columns}
+    targets: dict[str, str] = {}
+    for model in models:
+        column = columns[config.column_name(model.target)]
+        if column not in targets.values():
+            targets[model.target] = column
+    return _stacked(impute.score(table, models, range_limits(inp.range_rules)), targets)

@@ -57,6 +57,15 @@ class Inputs:
     def donor_config(self) -> DataFrame:
         return self.table("donor_config")
 
+    @cached_property
+    def saved_models(self) -> DataFrame:
+        return self.table("saved_models")
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        """The long-term reading history."""
+        return self.table("reading_archive")
+
     @cached_property
     def frame_profile(self) -> DataFrame:
         return self.table("frame_profile")

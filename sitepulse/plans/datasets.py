@@ -124,28 +124,28 @@ def snapshot(table: DataFrame, horizons: DataFrame) -> DataFrame:
     return features.conform(rows, schema + features.snapshot_schema())
 
 
-def complete_rows(rows: DataFrame, table: DataFrame, horizons: DataFrame) -> DataFrame:
-    """Rows whose label can no longer change: the data reaches past the
-    requested time plus the tolerance, so a later run cannot find a closer
-    match for the same anchor."""
+def complete_rows(rows: DataFrame, table: DataFrame, horizons: DataFrame, past_tolerance: bool = True) -> DataFrame:
+    """Rows whose requested time the data has reached; the others wait for later runs.
+
+    With ``past_tolerance`` the data reaches past the tolerance too, so that no later
+    run can find a closer match for the same anchor."""
     last = table.groupBy("site_id").agg(F.max("ts").alias("_last"))
-    tol = horizon_field(horizons, "tolerance_min")
+    tol = horizon_field(horizons, "tolerance_min") if past_tolerance else F.lit(0)
     done = tp.plus_minutes("t1_requested", tol) <= F.col("_last")
     return rows.join(last, "site_id").filter(done).drop("_last")
 
 
-def write_datasets(spark: SparkSession, path: str, rows: DataFrame, exists: bool) -> DataFrame:
+def write_datasets(spark: SparkSession, path: str, rows: DataFrame, exists: bool) -> None:
     """Append training rows not stored yet, keyed by (site_id, horizon, t0),
-    partitioned by horizon; returns the appended rows."""
-    return st.append_new_keys(spark, path, rows, ["site_id", "horizon", "t0"],
+    partitioned by horizon."""
+    st.append_new_keys(spark, path, rows, ["site_id", "horizon", "t0"],
                               partition_by=["horizon"], exists=exists)
 
 
 def publish(snapshot_rows: DataFrame, path: str) -> None:
     """Replace the serving table; each row carries its horizon label, output
     order and freshness time (its anchor)."""
-    (snapshot_rows.withColumn("freshness_ts", F.col("t0"))
-     .coalesce(1).write.mode("overwrite").parquet(path))
+    snapshot_rows.withColumn("freshness_ts", F.col("t0")).write.mode("overwrite").parquet(path)
 
 
 # Jobs over a folder of input tables --------------------------------------
@@ -254,7 +254,7 @@ def written_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     path = sp_session.scratch_path(spark, "datasets")
     write_datasets(spark, path, rows, exists=False)
     write_datasets(spark, path, rows, exists=True)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def serving_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ staged writes, stream checkpoints and lineage cuts."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -102,6 +103,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sitepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def deployment_path(spark: SparkSession, source_dir: str) -> str:
+    """The folder under the checkpoint root that keeps what one input folder's jobs record."""
+    return f"{checkpoint_root(spark)}/sitepulse/deployments/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df, spark: SparkSession, name: str):
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 

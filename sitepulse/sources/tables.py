@@ -68,9 +68,20 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("scale", T.DoubleType()),
 ])
 
+MODEL_SCHEMA = T.StructType([
+    T.StructField("ordinal", T.LongType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("features", T.ArrayType(T.StringType())),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("fills", T.ArrayType(T.DoubleType())),
+    T.StructField("intercept", T.DoubleType()),
+])
+
 SCHEMAS = {
     "uplinks": UPLINK_SCHEMA,
     "sensor_history": READING_SCHEMA,
+    "reading_archive": READING_SCHEMA,
+    "saved_models": MODEL_SCHEMA,
     "ingest_marks": MARK_SCHEMA,
     "horizons": HORIZON_SCHEMA,
     "range_rules": RANGE_SCHEMA,
@@ -93,34 +104,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if name == "range_rules":
         # A NaN upper bound means "no upper bound", like a null one.
         df = df.withColumn("hi", F.when(~F.isnan("hi"), F.col("hi")))
-    if name == "sensor_history":
+    if SCHEMAS.get(name) is READING_SCHEMA:
         df = df.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     return df
-
-
-def uplinks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "uplinks")
-
-
-def sensor_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "sensor_history")
-
-
-def ingest_marks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "ingest_marks")
-
-
-def horizons(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "horizons")
-
-
-def range_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "range_rules")
-
-
-def donor_config(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "donor_config")
-
-
-def frame_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "frame_profile")

@@ -226,16 +226,18 @@ def test_pad_or_cap_example(spark, last_minutes, expect_rows, expect_flagged):
         assert all(r["Air_05-01_T"] == 20.0 for r in out)
 
 
-def test_impute_clamps_and_requires_donors(spark, tmp_path):
+def test_impute_clamps_and_requires_donors(spark):
     from sitepulse.operators import impute
     train = [(float(1000 * d1), float(d1), float(d2), float(d3))
              for d1, d2, d3 in [(1, 2, 3), (2, 1, 0), (3, 5, 1), (4, 0, 2), (5, 3, 3), (0, 1, 4)]]
     score = [(None, 6.0, 1.0, None), (None, 6.0, None, None), (None, None, None, None)]
     df = spark.createDataFrame(train + score, "`Air_05-01_CO2` double, d1 double, d2 double, d3 double")
     rules = [impute.DonorRule(1, "Air_05-01_CO2", ("d1", "d2", "d3"))]
-    out, skipped = impute.impute(df, rules, {"air_co2": (300.0, 5000.0)}, str(tmp_path / "models"))
+    limits = {"air_co2": (300.0, 5000.0)}
+    models = impute.fit(df, rules, limits)
+    out = impute.score(df, models, limits)
     got = [r["Air_05-01_CO2"] for r in out.collect()[len(train):]]
-    assert skipped == []
+    assert models[0].n_train == len(train)
     assert got[0] == pytest.approx(5000.0)
     assert got[1] is None and got[2] is None
     kept = [r["Air_05-01_CO2"] for r in out.collect()[:len(train)]]
