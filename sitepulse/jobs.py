@@ -3,7 +3,8 @@ holding the input tables and returns a DataFrame."""
 
 from __future__ import annotations
 
-from sitepulse.plans import air, clean, datasets, ingest, refresh, reports, stored
+from sitepulse.plans import air, clean, datasets, forecast, ingest, refresh, reports, stored
+from sitepulse.streaming import ingest as stream_ingest
 from sitepulse.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -24,6 +25,7 @@ JOBS = {
     "clean_table": clean.clean_table,
     "common_anchors": datasets.common_anchor_list,
     "conform_features": datasets.conformed_features,
+    "consumption_forecast": forecast.consumption_forecast,
     "counter_delta_backward": clean.backward_deltas,
     "counter_segments": clean.meter_segments,
     "decode_frames": air.decoded_frames,
@@ -77,6 +79,7 @@ JOBS = {
     "stream_air_restart": stream_jobs.air_restart,
     "stream_bucket_merge": stream_jobs.bucket_merge,
     "stream_fill_last_known": stream_jobs.fill_last_known,
+    "stream_ingest": stream_ingest.streamed_history,
     "stream_late_readings": stream_jobs.late_readings,
     "stream_meter_consumption": stream_jobs.meter_consumption,
     "stream_normalize": stream_jobs.normalized_events,

@@ -17,7 +17,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse import config
 from sitepulse import session as sp_session
@@ -100,23 +99,24 @@ def normalize(stream: DataFrame) -> DataFrame:
         family_payload(F.col("family"), F.col("_payload")).alias("payload"))
 
 
-def start_normalize(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+def start_normalize(stream: DataFrame, out_dir: str, checkpoint: str):
     """Normalised events to ``{out_dir}/events``, unparseable documents to
     ``{out_dir}/rejects``; both are written per micro-batch, exactly once."""
     spark = stream.sparkSession
     events = sources.BatchTable(spark, f"{out_dir}/events")
     rejects = sources.BatchTable(spark, f"{out_dir}/rejects")
+    seen = sources.SeenDocuments(spark, f"{out_dir}/seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        events.write(batch.filter(F.col("received").isNotNull()), batch_id)
-        rejects.write(batch.filter(F.col("received").isNull()).select(
-            "source_id", "site_id", "device", F.lit("unparseable_received_time").alias("reason")),
-            batch_id)
-        batch.unpersist()
+        def new(docs: DataFrame) -> None:
+            rows = normalize(docs)
+            events.write(rows.filter(F.col("received").isNotNull()), batch_id)
+            rejects.write(rows.filter(F.col("received").isNull()).select(
+                "source_id", "site_id", "device", F.lit("unparseable_received_time").alias("reason")), batch_id)
 
-    return (normalize(sources.distinct_stream(stream)).writeStream
-            .foreachBatch(write).option("checkpointLocation", checkpoint))
+        seen.each_once(batch, f"{checkpoint} {batch_id}", new)
+
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def meter_readings(stream: DataFrame) -> DataFrame:
@@ -404,21 +404,13 @@ def merged_windows(table: DataFrame) -> DataFrame:
     return latest.filter(F.col("value").isNotNull())
 
 
-def _drain(writer) -> StreamingQuery:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
-
-
 # Jobs over a folder of input tables --------------------------------------
 
 def normalized_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain the uplink feed through routing, projection and rounding."""
     sp_session.prepare(spark)
     root = sp_session.scratch_path(spark, "stream-normalize")
-    _drain(start_normalize(sources.uplink_stream(spark, source_dir), f"{root}/out",
+    sources.drain(start_normalize(sources.uplink_stream(spark, source_dir), f"{root}/out",
                            f"{root}/checkpoint"))
     events = sources.BatchTable(spark, f"{root}/out/events").read(NORMALIZED_SCHEMA)
     return events.select(*NORMALIZED_SCHEMA.fieldNames())
@@ -428,14 +420,14 @@ def meter_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain the uplink feed through the per-meter consumption stream."""
     sp_session.prepare(spark)
     root = sp_session.scratch_path(spark, "stream-meter")
-    _drain(start_meter_consumption(sources.uplink_stream(spark, source_dir), f"{root}/out", f"{root}/checkpoint"))
+    sources.drain(start_meter_consumption(sources.uplink_stream(spark, source_dir), f"{root}/out", f"{root}/checkpoint"))
     return read_meter_consumption(spark, f"{root}/out").drop("late")
 
 
 def _air_events(spark: SparkSession, source_dir: str) -> DataFrame:
     profile = Inputs(spark, source_dir).frame_profile
     root = sp_session.scratch_path(spark, "stream-air")
-    _drain(start_air_events(sources.uplink_stream(spark, source_dir), profile, f"{root}/out", f"{root}/checkpoint"))
+    sources.drain(start_air_events(sources.uplink_stream(spark, source_dir), profile, f"{root}/out", f"{root}/checkpoint"))
     return read_air_events(spark, f"{root}/out").drop("late")
 
 
@@ -463,7 +455,7 @@ def air_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Air events after the committed marks, with first values from the stored history."""
     inp = Inputs(spark, source_dir)
     root = sp_session.scratch_path(spark, "stream-air-restart")
-    _drain(start_air_restart(sources.uplink_stream(spark, source_dir), inp.frame_profile, inp.history, inp.marks,
+    sources.drain(start_air_restart(sources.uplink_stream(spark, source_dir), inp.frame_profile, inp.history, inp.marks,
                              f"{root}/out", f"{root}/checkpoint"))
     return read_air_restart(spark, f"{root}/out")
 
@@ -472,7 +464,7 @@ def late_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streamed readings that were stored after a later reading of their device."""
     sp_session.prepare(spark)
     root = sp_session.scratch_path(spark, "stream-arrivals")
-    _drain(start_late_readings(sources.uplink_stream(spark, source_dir), f"{root}/out", f"{root}/checkpoint"))
+    sources.drain(start_late_readings(sources.uplink_stream(spark, source_dir), f"{root}/out", f"{root}/checkpoint"))
     return read_late_readings(spark, f"{root}/out")
 
 
@@ -483,7 +475,7 @@ def bucket_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     root = sp_session.scratch_path(spark, "stream-merge")
     late = sp_session.cut_lineage(late_arrivals(Inputs(spark, source_dir).uplinks), spark, "late")
     on_time = sources.uplink_stream(spark, source_dir).join(late, "id", "left_anti")
-    _drain(start_bucket_merge(on_time, f"{root}/out", f"{root}/checkpoint", lateness=None))
+    sources.drain(start_bucket_merge(on_time, f"{root}/out", f"{root}/checkpoint", lateness=None))
     dropped = late.count()
     log.info("bucket merge dropped %d late rows", dropped)
     spark.createDataFrame([(dropped,)], "late_rows_dropped long").write.mode("error").json(

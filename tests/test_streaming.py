@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import brute_force as ref
 from compare import assert_same_rows, odd_or_smallest
 from sitepulse.plans.common import Inputs
-from sitepulse.streaming import jobs, sources
+from sitepulse.streaming import ingest, jobs, sources
 
 
 def split_feed(spark, data_root, folder, parts: int) -> list[str]:
@@ -125,7 +125,7 @@ def in_any_order(spark, data_root, tmp_path, start, parts: int = 4):
         landed.filter(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/uplinks.parquet")
         if i in (1, parts - 1):
             stream = sources.uplink_stream(spark, str(tmp_path), max_files_per_trigger=1)
-            jobs._drain(start(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+            sources.drain(start(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
     landed.unpersist()
     return f"{tmp_path}/out", str(folder)
 
@@ -212,6 +212,20 @@ def test_late_readings_in_any_order(spark, data_root, tmp_path):
     assert_same_rows(jobs.late_readings(spark, folder).toPandas(), expected)
 
 
+def test_streamed_history_equals_a_single_run(spark, data_root, tmp_path):
+    from sitepulse.plans.ingest import ingest_readings
+    inp = Inputs(spark, str(data_root / odd_or_smallest()))
+    out, folder = in_any_order(spark, data_root, tmp_path, lambda s, o, cp: ingest.start_ingest(
+        s, inp.frame_profile, inp.history, inp.marks, o, cp), parts=3)
+    expected = ingest_readings(spark, folder).toPandas()
+    kept = ingest.StreamedHistory(spark, out, inp.frame_profile)
+    assert_same_rows(kept.read().toPandas(), expected)
+    newest = expected.groupby(["site_id", "device"])["ts"].max()
+    before = {(r.site_id, r.device): r.last_ts for r in inp.marks.toPandas().itertuples()}
+    marks = {(r.site_id, r.device): r.last_ts for r in kept.marks().toPandas().itertuples()}
+    assert marks != before and all(marks[k] in (newest.get(k), before.get(k)) for k in marks)
+
+
 def test_a_repeated_or_interrupted_batch_changes_nothing(spark, tmp_path):
     def rows(*readings):
         columns = "row_id string, source_id string, site_id string, device string, received timestamp, presentvalue double"
@@ -253,7 +267,7 @@ def test_feed_in_any_order_loses_no_document(spark, data_root, tmp_path):
     feed = spark.read.parquet(str(data_root / "sf0.001" / "uplinks.parquet"))
     feed.repartition(4, "id", "_ts").sortWithinPartitions(F.desc("_ts")).write.parquet(f"{tmp_path}/uplinks.parquet")
     stream = sources.uplink_stream(spark, str(tmp_path), max_files_per_trigger=1)
-    jobs._drain(jobs.start_normalize(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    sources.drain(jobs.start_normalize(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
     split = sources.BatchTable(spark, f"{tmp_path}/out/events").read(jobs.NORMALIZED_SCHEMA).toPandas()
     whole = jobs.normalized_events(spark, str(data_root / "sf0.001")).toPandas()
     assert split["batch"].nunique() > 1
