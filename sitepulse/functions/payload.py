@@ -35,12 +35,6 @@ def _whole(text: Column, parsed: Column) -> Column:
     return F.when(text.rlike(r"\}\s*$"), parsed)
 
 
-def parse_json_map(text) -> Column:
-    """JSON object text to a map; null when the text is not a JSON object."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, TEXT_MAP, _STRICT)
-
-
 def parse_payload(text) -> Column:
     """Payload text to a map: JSON first, then Python-literal dict text, else
     an empty map (null, scalars, lists and junk included)."""
@@ -50,33 +44,32 @@ def parse_payload(text) -> Column:
     return F.coalesce(as_json, as_python, F.create_map().cast(TEXT_MAP))
 
 
-# A top-level ``"key": number`` pair (either quote style) and its groups: the
-# key and the number exactly as written.
-_NUMBER_PAIR = (r"""["']([^"'\\]*+(?:\\.[^"'\\]*+)*+)["']\s*:\s*"""
-                r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*(?=[,}])")
+# A JSON number outside quotes, and the mark that carries it through the JSON reader,
+# which would write 10268000.0 as 1.0268E7.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=\s*[,}\]])"
+_MARK = "\ue000"
 
 
-# Numbers the JSON reader renders differently from their usual written form:
-# eight or more integer digits, an exponent, a trailing zero after the point,
-# or a magnitude below 0.001.
-_RERENDERED = r"[0-9]{8}|[0-9][eE][+-]?[0-9]|\.[0-9]*0\s*[,}]|0\.00[0-9]"
+def _marked(text: Column) -> Column:
+    """Numbers as marked strings."""
+    return F.regexp_replace(text, rf"""\G((?:{_QUOTED}|[^'"0-9-]++)*+)({_NUMBER})""", rf'$1"{_MARK}$2"')
 
 
-def parse_payload_text(text) -> Column:
-    """As :func:`parse_payload`, with numbers kept as written in the text
-    (the JSON reader re-renders them, e.g. ``10268000.0`` as ``1.0268E7``).
+def _unmarked(parsed: Column) -> Column:
+    """Marked numbers as they were written, inside nested JSON text too."""
+    return F.transform_values(parsed, lambda _, v: F.regexp_replace(v, f'"?{_MARK}([0-9.eE+-]+)"?', "$1"))
 
-    The written form comes from the pairs ``key: number`` found in the text;
-    among equal keys the later one wins, as in the parsed map. Only texts
-    holding a number the reader would re-render take this slower path."""
+
+def parse_payload_text(text) -> Column:
+    """As :func:`parse_payload`, with numbers kept as they are written in the text."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = parse_payload(text)
-    top = F.regexp_replace(text, r"(?<=[:\[,]\s{0,9})\{[^{}]*\}", "{}")  # without what nested objects hold
-    written = F.map_from_arrays(F.regexp_extract_all(top, F.lit(_NUMBER_PAIR), 1),
-                                F.regexp_extract_all(top, F.lit(_NUMBER_PAIR), 2))
-    kept = F.transform_values(parsed, lambda k, v: F.coalesce(
-        F.when(v.try_cast("double").isNotNull(), F.try_element_at(written, k)), v))
-    return F.when(F.coalesce(text.rlike(_RERENDERED), F.lit(False)), kept).otherwise(parsed)
+    return _unmarked(parse_payload(_marked(text)))
+
+
+def parse_json_text(text: Column) -> Column:
+    """JSON object text to a map with numbers as written; null for anything else."""
+    marked = _marked(text)
+    return _unmarked(_whole(marked, F.from_json(marked, TEXT_MAP, _STRICT)))
 
 
 def payload_is_bad(text) -> Column:
@@ -84,7 +77,7 @@ def payload_is_bad(text) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     as_json = F.from_json(text, TEXT_MAP, _STRICT)
     as_python = F.from_json(_pythonish_to_json(text), TEXT_MAP, _LENIENT)
-    return text.isNull() | (as_json.isNull() & as_python.isNull())
+    return _whole(text, F.coalesce(as_json, as_python)).isNull()
 
 
 def numeric_fields(text, fields: list[str]) -> Column:
@@ -95,9 +88,12 @@ def numeric_fields(text, fields: list[str]) -> Column:
 
     One parse straight into a fixed struct: the text is lower-cased first
     (harmless for numbers and for the literals true, false, null and None),
-    so no map is built and no per-entry lambda runs."""
+    so no map is built and no per-entry lambda runs. Only a text with single quotes
+    and JSON constants, which may be neither form, is parsed strictly before."""
     text = F.col(text) if isinstance(text, str) else text
-    lowered = F.regexp_replace(F.lower(text), r"([:\[,]\s*)none(?=\s*[,}\]])", "$1null")
+    mixed = text.contains("'") & text.rlike(r"\b(?:null|true|false)\b")
+    readable = F.when(mixed, F.to_json(parse_payload(text))).otherwise(_whole(text, text))
+    lowered = F.regexp_replace(F.lower(readable), r"([:\[,]\s*)none(?=\s*[,}\]])", "$1null")
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     parsed = F.from_json(lowered, schema, _LENIENT)
     return F.struct(*[parsed[f].try_cast("double").alias(f) for f in fields])

@@ -97,7 +97,7 @@ def flatten_fields(docs: DataFrame) -> DataFrame:
         F.concat(F.lit("values_"), e["key"]).alias("field"), e["value"].alias("value_text")))
 
     def meta_entry(e):
-        sub = F.from_json(F.when(e["value"].startswith("{"), e["value"]), pl.TEXT_MAP)
+        sub = pl.parse_json_text(F.when(e["value"].startswith("{"), e["value"]))
         nested = F.transform(F.map_entries(sub), lambda s: F.struct(
             F.concat(F.lit("metadata_"), e["key"], F.lit("."), s["key"]).alias("field"),
             s["value"].alias("value_text")))
@@ -106,7 +106,7 @@ def flatten_fields(docs: DataFrame) -> DataFrame:
         return F.when(sub.isNotNull(), nested).otherwise(flat)
 
     # Rebuilding the map leaves one entry for a repeated key, the last.
-    meta = F.map_from_entries(F.map_entries(pl.parse_payload_text("metadata")))
+    meta = F.map_from_entries(F.map_entries(F.coalesce(pl.parse_json_text(F.col("metadata")), _empty_map())))
     meta_fields = F.flatten(F.transform(F.map_entries(meta), meta_entry))
     return (docs.select("id", "site_id", "device",
                         F.explode(F.concat(value_fields, meta_fields)).alias("f"))
@@ -136,23 +136,25 @@ def canonicalize(docs: DataFrame) -> DataFrame:
                     pl.as_number(F.col("value_text")).alias("value")))
 
 
-def merge_buckets(docs: DataFrame) -> DataFrame:
+def merge_buckets(docs: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Per (site_id, device, bucket, metric): the non-null value with the
     greatest (event time, id), and ``n_docs``, the device's documents in the
     bucket. ``docs`` are distinct non-Air documents with ``event_time``.
 
     One partial (map-side) aggregation per bucket, then an unpivot; a metric
-    null in every document of the bucket has no row."""
-    payload = pl.numeric_fields("values", config.INGEST_METRICS)
+    null in every document of the bucket has no row. ``metrics`` are payload keys in
+    lower case, by default all known ones."""
+    metrics = metrics or list(config.CANONICAL_METRICS)
+    payload = pl.numeric_fields("values", metrics)
     order = F.struct("event_time", "id")
     staged = docs.select("site_id", "device", "event_time", "id",
                          tp.bucket_floor("event_time").alias("ts"), payload.alias("_p")).select(
         "site_id", "device", "event_time", "id", "ts",
-        *[F.col(f"_p.{m}").alias(m) for m in config.INGEST_METRICS])
+        *[F.col(f"_p.{m}").alias(m) for m in metrics])
     aggs = [F.max_by(m, F.when(F.col(m).isNotNull(), order)).alias(m)
-            for m in config.INGEST_METRICS]
+            for m in metrics]
     wide = staged.groupBy("site_id", "device", "ts").agg(F.count("*").alias("n_docs"), *aggs)
-    return (wide.unpivot(["site_id", "device", "ts", "n_docs"], config.INGEST_METRICS,
+    return (wide.unpivot(["site_id", "device", "ts", "n_docs"], metrics,
                          "metric", "value")
             .filter(F.col("value").isNotNull())
             .select("site_id", "device", "ts", "metric", "value", "n_docs"))

@@ -61,7 +61,7 @@ def new_readings(spark: SparkSession, docs: DataFrame, profile: DataFrame,
     docs = docs.withColumn("_bucket", tp.bucket_floor("event_time"))
     if marks is not None:
         docs = after_marks(docs, marks, ts="_bucket")
-    merged = documents.merge_buckets(batch_documents(docs).drop("_bucket"))
+    merged = documents.merge_buckets(batch_documents(docs).drop("_bucket"), config.INGEST_METRICS)
     non_air = merged.select("site_id", "device", "metric", "ts", "value")
     series = air_plan.air_series_from(spark, air_documents(docs).drop("_bucket"), profile,
                                       rejects_dir=rejects_dir)

@@ -32,10 +32,13 @@ def test_store_first_written_without_rows_takes_rows_later(spark, tmp_path):
 
 # Payload texts made up for this test.
 @pytest.mark.parametrize(("text", "expected"), [
-    ('{"a": 21.5, "b": {"a": 10268000.0}}', {"a": "21.5", "b": '{"a":1.0268E7}'}),
+    ('{"a": 21.5, "b": {"a": 10268000.0}}', {"a": "21.5", "b": '{"a":10268000.0}'}),
     ("{'a': 'x, None, y'}", {"a": "x, None, y"}),
     ("{'a': None, 'b': 8.50}", {"a": None, "b": "8.50"}),
     ('{"a": 1} junk', {}),
+    ('{"a": "1.50, 2}", "b": [1.10, {"c": -2e5}], "d": 1E3}', {"a": "1.50, 2}", "b": '[1.10,{"c":-2e5}]', "d": "1E3"}),
+    ("{'a': {'b': 8.50, 'c': None}, 'd': -0.0}", {"a": '{"b":8.50,"c":null}', "d": "-0.0"}),
+    ('{"a": 01}', {}),
     ("{'a': null}", {}),
     (None, {}),
 ])
@@ -44,6 +47,24 @@ def test_payload_text_is_kept(spark, text, expected):
     assert row["p"] == expected
 
 
+# Payload texts made up for this test.
+@pytest.mark.parametrize(("text", "value", "bad"), [
+    ('{"Temperature": 21}', 21.0, False), ("{'temperature': 21.5, 'x': None}", 21.5, False),
+    ('{"temperature": 21} junk', None, True), ("{'temperature': 21, 'x': null}", None, True),
+    ("""{"temperature": 21, "x": "it's true", "y": null}""", 21.0, False), ("[1]", None, True), (None, None, True)])
+def test_numbers_come_only_from_readable_payloads(spark, text, value, bad):
+    row = spark.createDataFrame([(text,)], "t string").select(
+        payload.numeric_fields("t", ["temperature"])["temperature"].alias("v"), payload.payload_is_bad("t").alias("bad")).first()
+    assert (row["v"], row["bad"]) == (value, bad)
+
+
+def test_nested_metadata_keeps_its_numbers(spark):
+    doc = spark.createDataFrame([("1", "s", "Desk_1", "{}", '{"place": {"floor": 8.50, "room": "é 1.0"}, "rssi": -70}')],
+                                "id string, site_id string, device string, values string, metadata string")
+    assert {r["field"]: r["value_text"] for r in documents.flatten_fields(doc).collect()} == {
+        "metadata_place.floor": "8.50", "metadata_place.room": "é 1.0", "metadata_rssi": "-70"}
+
+
 def test_repeated_metadata_key_gives_one_field(spark):
     doc = spark.createDataFrame([("1", "s", "Desk_1", "{}", '{"a": 1, "a": 2, "b": 12345678.5}')],
                                 "id string, site_id string, device string, values string, metadata string")
