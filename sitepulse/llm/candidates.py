@@ -2,9 +2,10 @@
 
 Items that share a key may be similar. Comparing all of them would grow with
 the square of a key's size, so items are first compared with one of the key's
-items only, twice with another item. That joins nearly all members of a large
-group of copies. What is still apart under a shared key is then compared with
-the rest, so no link between two groups is missed."""
+items only, and with another one as long as that still joins groups. Nearly all
+members of a large group of copies are joined so. What is still apart under a shared
+key is then compared with the rest, each pair under one of its keys, so no link
+between two groups is missed."""
 
 from __future__ import annotations
 
@@ -15,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.components import components
-from sitepulse.llm.storage import stored
+from sitepulse.llm.storage import temporary
 
-
-ROUNDS = 2
+# Another item of each key is tried while that joins more than this share of the groups.
+JOINING = 0.001
 
 
 def differing(a: Callable[[str], Column], b: Callable[[str], Column], names: list[str], bits: int) -> Column:
@@ -39,29 +40,35 @@ def most_differing(positions: int, bits: int, percent: int, deviations: float =
     return round(positions * chance + deviations * math.sqrt(positions * chance * (1 - chance)))
 
 
-def linked_groups(items: DataFrame, keys: Callable[[DataFrame], DataFrame],
-                  near: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-                  confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(items: DataFrame, near: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+                  confirm: Callable[[DataFrame, Callable[[DataFrame, str], DataFrame]], DataFrame]) -> DataFrame:
     """``node`` and ``component`` for every item with a confirmed link.
 
-    items: ``id`` and whatever ``keys`` and ``near`` need.
-    keys: adds a column ``key``, one row for each key of an item.
+    items: ``id``, an array of ``keys`` and whatever ``near`` needs.
     near: whether two items that share a key can be similar, from the columns
         of each; it must hold for all pairs that ``confirm`` would confirm.
-    confirm: keeps the truly similar ones of the pairs (``a``, ``b``)."""
+    confirm: keeps the truly similar ones of the pairs (``a``, ``b``); it may store
+        tables with the function that it is given."""
+    with temporary(items.sparkSession) as keep:
+        return components(_links(items, near, confirm, keep))
+
+
+def _links(items: DataFrame, near: Callable, confirm: Callable, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Enough confirmed links to join every group."""
 
-    def told(name: str) -> DataFrame:
-        return items.select(*(F.col(c).alias(f"{name}_{c}") for c in items.columns))
+    def told(name: str, *without: str) -> DataFrame:
+        return items.select(*(F.col(c).alias(f"{name}_{c}") for c in items.columns if c not in without))
 
     def of(name: str) -> Callable[[str], Column]:
         return lambda column: F.col(f"{name}_{column}")
 
     ordered = (F.greatest("a_id", "b_id").alias("a"), F.least("a_id", "b_id").alias("b"))
-    keyed = keys(items).select("key", "id")
+    keyed = items.select(F.explode("keys").alias("key"), "id")
     common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(keyed.join(common, "key").withColumn("component", F.col("id")), "members")
+    members = keep(keyed.join(common, "key").withColumn("component", F.col("id")), "members")
     tried = links = None
-    for turn in range(ROUNDS):
+    groups_left, turn, joined = members.select("component").distinct().count(), 0, True
+    while joined:
         # One item of each key that is still split, another one for another key.
         leads = (members.groupBy("key")
                  .agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(turn))).alias("lead"),
@@ -69,27 +76,32 @@ def linked_groups(items: DataFrame, keys: Callable[[DataFrame], DataFrame],
                  .where("low < high").select("key", "lead"))
         pairs = (members.join(leads, "key").where(F.col("component") != F.col("lead.component"))
                  .select(F.col("id").alias("a_id"), F.col("lead.id").alias("b_id")).distinct()
-                 .join(told("a"), "a_id").join(told("b"), "b_id").where(near(of("a"), of("b"))).select(*ordered).distinct())
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
-        found = stored(confirm(pairs), "links")
+                 .join(told("a", "keys"), "a_id").join(told("b", "keys"), "b_id").where(near(of("a"), of("b")))
+                 .select(*ordered).distinct())
+        pairs = keep(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        found = keep(confirm(pairs, keep), "links")
         tried, links = (tried.union(pairs), links.union(found)) if tried else (pairs, found)
         groups = components(links).withColumnRenamed("node", "id")
-        members = stored(members.drop("component").join(groups, "id", "left")
-                         .withColumn("component", F.coalesce("component", "id")), "members")
+        members = keep(members.drop("component").join(groups, "id", "left")
+                       .withColumn("component", F.coalesce("component", "id")), "members")
+        before, groups_left = groups_left, members.select("component").distinct().count()
+        joined, turn = before - groups_left > JOINING * before, turn + 1
 
     # Keys whose items are still in several groups: all pairs between two groups.
     split = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.min_by("component", F.xxhash64("id", "key")).alias("main"))
              .where("low < high").select("key", "main"))
-    apart = stored(members.join(split, "key").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "apart")
+    apart = keep(members.join(split, "key").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "apart")
 
     def side(name: str) -> DataFrame:
         return apart.select("key", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "component", "outside"))).join(
             told(name), f"{name}_id")
 
+    # A pair that shares several keys is listed under the smallest one.
+    smallest = F.array_min(F.array_intersect("a_keys", "b_keys"))
     more = (side("a").where("a_outside").join(side("b"), "key")
             .where((F.col("a_component") != F.col("b_component"))
                    & (~F.col("b_outside") | (F.col("a_id") > F.col("b_id")))
-                   & near(of("a"), of("b")))
+                   & near(of("a"), of("b")) & (F.col("key") == smallest))
             .select(*ordered).distinct().join(tried, ["a", "b"], "left_anti"))
-    return components(links.union(stored(confirm(stored(more, "pairs")), "links")))
+    return links.union(keep(confirm(keep(more, "pairs"), keep), "links"))

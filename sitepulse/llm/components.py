@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.storage import stored
+from sitepulse.llm.storage import stored, temporary
 
 
 def _lowest(links: DataFrame) -> DataFrame:
@@ -24,7 +26,15 @@ def components(links: DataFrame) -> DataFrame:
     neighbour. Both steps are a partial aggregation and an equi-join, so a node
     with very many links is spread over tasks, and the number of rounds grows
     with the logarithm of the longest chain."""
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    with temporary(links.sparkSession) as keep:
+        edges = _stars(links, keep)
+        return stored(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+            edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()), "components")
+
+
+def _stars(links: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links from every node to the smallest one that it can reach."""
+    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
     before = None
     while True:
@@ -38,10 +48,8 @@ def components(links: DataFrame) -> DataFrame:
         small = (large.join(low.withColumnRenamed("node", "a"), "a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(low.select(F.col("node").alias("a"), F.col("low").alias("b"))))
-        edges = stored(small.where("a <> b").distinct(), "links")
+        edges = keep(small.where("a <> b").distinct(), "links")
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
-            break
+            return edges
         before = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

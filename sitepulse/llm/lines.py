@@ -32,7 +32,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 def _shingles(line: np.ndarray) -> np.ndarray:
     """Sorted hashes of a line's distinct shingles; a shorter line is one shingle."""
     if len(line) < WIDTH:
-        line = np.pad(line, (0, WIDTH - len(line)))
+        line = np.pad(line, (0, WIDTH - len(line)), constant_values=255)  # no text has this byte
     rolled = np.zeros(len(line) - WIDTH + 1, np.uint64)
     for k in range(WIDTH):  # eight bytes are one 64-bit number
         rolled |= line[k:k + len(rolled)].astype(np.uint64) << np.uint64(8 * k)
@@ -89,13 +89,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         return ((F.least(a("size"), b("size")) * 100 >= F.greatest(a("size"), b("size")) * PERCENT)
                 & (differing(a, b, _LOW, 8) <= most_differing(BANDS * ROWS, 8, PERCENT, 3)))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def confirm(pairs: DataFrame, _: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
         text = distinct.select("id", "text")
         return (pairs.join(text.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
                 .join(text.select(F.col("id").alias("b"), F.col("text").alias("y")), "b")
                 .select("a", "b", "x", "y").mapInArrow(_alike, "a bigint, b bigint"))
 
-    groups = stored(linked_groups(signed.drop("bands"), lambda _: signed.withColumn("key", F.explode("bands")), near, confirm), "groups")
+    groups = linked_groups(signed.withColumnRenamed("bands", "keys"), near, confirm)
     grouped = groups.join(distinct.select(F.col("id").alias("node"), "first"), "node")
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     # Lines that occur once and are like no other need no look-up.

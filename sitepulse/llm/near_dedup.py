@@ -79,14 +79,14 @@ def _position(i: int) -> Column:
     return F.shiftrightunsigned(f"s{i // 4}", 16 * (i % 4)).bitwiseAND(0xFFFF)
 
 
-def _chunk_keys(items: DataFrame) -> DataFrame:
+def _chunk_keys() -> Column:
     """One key for each chunk and each position of it that may differ."""
     keys, at = [], 0
     for chunk in CHUNKS:
         for free in range(at, at + chunk):
             keys.append(F.xxhash64(F.lit(free), *(_position(i) for i in range(at, at + chunk) if i != free)))
         at += chunk
-    return items.withColumn("key", F.explode(F.array(*keys)))
+    return F.array(*keys)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85, width: int = WIDTH) -> DataFrame:
@@ -110,16 +110,16 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = WIDTH)
                 & (differing(a, b, _SHORT_COLUMNS, 16) <= MOST_DIFFERENT)
                 & (differing(a, b, _LONG_COLUMNS, 4) <= most_differing(LONG, 4, percent)))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def confirm(pairs: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
         used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        full = stored(texts.join(used, "doc_id", "left_semi").mapInArrow(_sets(width), "id bigint, shingles array<bigint>")
+        full = keep(texts.join(used, "doc_id", "left_semi").mapInArrow(_sets(width), "id bigint, shingles array<bigint>")
                       .dropDuplicates(["id"]), "shingles")
         both = F.size(F.array_intersect("x", "y"))
         return (pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
                 .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"))
 
-    groups = linked_groups(sets.select("id", "n_shingles", *_COLUMNS), _chunk_keys, near, confirm)
+    groups = linked_groups(sets.select("id", "n_shingles", *_COLUMNS, _chunk_keys().alias("keys")), near, confirm)
     named = (sets.select(*same, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))
     return (signed.select("doc_id", *same).join(named, same, "left")
