@@ -3,7 +3,7 @@ holding the input tables and returns a DataFrame."""
 
 from __future__ import annotations
 
-from sitepulse.plans import air, clean, datasets, forecast, ingest, refresh, reports, stored
+from sitepulse.plans import air, clean, datasets, forecast, history, ingest, refresh, reports, stored
 from sitepulse.streaming import ingest as stream_ingest
 from sitepulse.streaming import jobs as stream_jobs
 
@@ -21,11 +21,13 @@ JOBS = {
     "backfill_range": ingest.backfill,
     "canonicalize_metrics": ingest.channel_values,
     "channel_completeness": reports.channel_completeness,
+    "choose_donors": history.chosen_donors,
     "classify_devices": ingest.device_families,
     "clean_table": clean.clean_table,
     "common_anchors": datasets.common_anchor_list,
     "conform_features": datasets.conformed_features,
     "consumption_forecast": forecast.consumption_forecast,
+    "correct_history": history.corrected_history,
     "counter_delta_backward": clean.backward_deltas,
     "counter_segments": clean.meter_segments,
     "decode_frames": air.decoded_frames,
@@ -52,6 +54,7 @@ JOBS = {
     "last_real_observation": clean.last_real_air,
     "late_document_report": reports.late_document_report,
     "latest_n": datasets.latest_readings,
+    "line_repeats": reports.line_repeats,
     "local_calendar": clean.local_calendar,
     "lookback_consumption": datasets.lookback_lags,
     "mask_out_of_range": clean.masked_history,
@@ -86,6 +89,7 @@ JOBS = {
     "tag_metric_groups": clean.metric_groups,
     "trailing_stats": datasets.trailing_history_stats,
     "union_batches": ingest.union_batches,
+    "unusual_consumption": history.unusual_consumption,
     "upsert_readings": ingest.upserted_history,
     "wide_channel_table": clean.wide_channels,
     "write_horizon_datasets": datasets.written_datasets,

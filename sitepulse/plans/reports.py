@@ -5,6 +5,7 @@ late documents."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitepulse.operators import counters, reports
 from sitepulse.plans import clean as clean_plan
@@ -41,3 +42,16 @@ def channel_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_document_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents stored more than two hours after their event, per device and day."""
     return reports.late_documents(Inputs(spark, source_dir).timed_documents)
+
+
+def line_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many documents hold each repeated line, for review before boilerplate is removed.
+
+    Lines end at line feeds; carriage returns before them don't count. Blank lines are left
+    out, all others are compared as they are."""
+    docs = Inputs(spark, source_dir).table("documents")
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
+        "doc_id", F.expr(r"trim(TRAILING '\r' FROM line)").alias("line")).where(r"trim(BOTH ' \t' FROM line) <> ''")
+    # First by document, so that a very common line is counted in many places.
+    held = lines.groupBy("line", "doc_id").agg(F.count("*").alias("n"))
+    return held.groupBy("line").agg(F.count("*").alias("n_docs"), F.sum("n").alias("n_lines")).where("n_lines > 1")

@@ -14,7 +14,7 @@ from sitepulse.plans.reference import reference_sql
 
 SQL = reference_sql()
 TABLES = ["uplinks", "sensor_history", "ingest_marks", "horizons", "range_rules",
-          "donor_config", "frame_profile"]
+          "donor_config", "frame_profile", "documents"]
 
 
 def run_sql(folder: str, sql: str):
