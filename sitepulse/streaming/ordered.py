@@ -108,4 +108,6 @@ class OrderedTable:
         rows = _with(rows.union(others), before, keys).select(
             "*", *[F.greatest(F.max(c).over(place), F.col(f"_was_{n}")).alias(f"before_{n}")
                    for n, c in self.tracked.items()])
-        self.tables.replace(change, changed, {"rows": rows.repartition("day", "site_id"), "days": days.coalesce(1)})
+        # With a fixed number, the many small files of a first batch are written side by side.
+        tasks = self.spark.sparkContext.defaultParallelism
+        self.tables.replace(change, changed, {"rows": rows.repartition(tasks, "day", "site_id"), "days": days.repartition(tasks, "day")})
