@@ -3,8 +3,9 @@
 Each ``start_*`` function wires a stream to its sinks and returns the
 running query; the caller chooses the trigger (``availableNow`` to drain
 what has landed, or a processing-time trigger for a live feed). Each job
-keeps its progress and per-device state in its checkpoint folder, and its
-sinks are exactly-once, so a stopped job resumes without loss or repeats.
+keeps its progress in its checkpoint folder and what it knows of each device in
+its output folder, and a batch counts once, so a stopped job resumes without
+loss or repeats.
 
 The functions taking ``(spark, source_dir)`` drain the folder's uplink table
 once into fresh folders under the session's checkpoint root and return what

@@ -34,8 +34,7 @@ def landing_stream(spark: SparkSession, landing_dir: str,
     return reader.json(landing_dir)
 
 
-# Files per micro-batch: bounds how many rows one device contributes to one
-# call of a per-device state handler.
+# Files per micro-batch: bounds what one batch has to take in.
 MAX_FILES_PER_TRIGGER = 64
 
 
