@@ -82,10 +82,6 @@ LOCAL_CALENDAR_COLUMNS = [
     "tf_hour_sin", "tf_hour_cos", "tf_dow_sin", "tf_dow_cos", "tf_mon_sin", "tf_mon_cos",
 ]
 
-# Label columns of a training row, in order.
-LABEL_COLUMNS = ["t0", "timestamp", "t1_requested", "t1_actual", "match_type", "duration_h",
-                 "cons", "LT_05-01_presentvalue_t0", "LT_05-01_presentvalue_t1"]
-
 LOCAL_ZONE = "Europe/Paris"
 BUCKET_SECONDS = 600
 # Lateness of the stream watermark and of the batch re-read overlap.

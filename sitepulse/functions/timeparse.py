@@ -67,10 +67,6 @@ def to_millis(ts) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-def epoch_seconds(ts) -> Column:
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
 
 def hours_between(later, earlier) -> Column:
     later = F.col(later) if isinstance(later, str) else later
