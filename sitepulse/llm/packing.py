@@ -20,6 +20,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ GROUPS = 64
 # Pieces of at most this share of a sequence are short. Which border wastes least
 # depends on the lengths, so a plan is made for each and the best one is used.
 BORDERS = (1 / 8, 1 / 4, 1 / 2)
-# Words whose tokens a task remembers at a time.
+# Words whose tokens a Python worker remembers at a time.
 REMEMBERED = 800_000
 _MARKS = ".,;:!?$%&*#"
 _KEPT = re.compile("[\x1c-\x1f]")
@@ -77,9 +78,16 @@ class WordTokens(dict):
             self[word] = self[letters] + self[marks] if marks and letters else self[letters or marks]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(model: str) -> WordTokens:
+    """The words that this Python worker knows. Spark hands one task after the other
+    to a worker, so common words are tokenized once for all of them."""
+    return WordTokens(model)
+
+
 def _pieces(model: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end, most = WordTokens(model), np.array([end_id], "<u4").tobytes(), 4 * capacity
+        tokens, end, most = word_tokens(model), np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
