@@ -23,15 +23,6 @@ def bounded_rows(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) -> l
     return rows
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it provably holds at most ``max_rows``
-    rows; otherwise unchanged, so the join shuffles and adaptive execution
-    splits skewed keys."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def horizon_specs(horizons: DataFrame) -> list[dict]:
     """The horizons in output order, as plain dictionaries."""
     cols = [c for c in HORIZON_TYPES if c in horizons.columns]

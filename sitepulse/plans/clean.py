@@ -12,10 +12,8 @@ windows hold at most 144 rows a day whatever the data volume."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sitepulse import config
 from sitepulse import session as sp_session
@@ -345,16 +343,25 @@ def model_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 def local_to_utc(local: DataFrame, col: str, zone: str = config.LOCAL_ZONE) -> DataFrame:
     """Read ``col`` as a wall time in ``zone`` and add ``utc_ts``: a wall time
     in a spring-forward gap moves to the end of the gap; an ambiguous wall time
-    (autumn overlap) has no row.
-
-    Zone rules come from pandas on each executor, one Arrow batch at a time."""
-    @F.pandas_udf(T.TimestampType())
-    def to_utc(wall: pd.Series) -> pd.Series:
-        local_ts = pd.to_datetime(wall).dt.tz_localize(None).dt.tz_localize(
-            zone, nonexistent="shift_forward", ambiguous="NaT")
-        return local_ts.dt.tz_convert("UTC").dt.tz_localize(None)
-
-    return local.withColumn("utc_ts", to_utc(F.col(col))).filter(F.col("utc_ts").isNotNull())
+    (autumn overlap) and a null have no row.
+
+    The zone's offsets a day earlier and a day later give the two instants that a
+    wall time can stand for. Both show it in an overlap and neither in a gap, whose
+    end is the first minute between them with the later offset."""
+    wall = F.unix_micros(col)
+
+    def offset(instant: F.Column) -> F.Column:
+        return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant), zone)) - instant
+
+    day, minute = 86_400_000_000, 60_000_000
+    later = offset(wall + day)
+    first, second = wall - offset(wall - day), wall - later
+    shown, shown_too = first + offset(first) == wall, second + offset(second) == wall
+    minutes = F.sequence(F.ceil(second / minute) * minute, first, F.lit(minute).cast("long"))
+    gap_end = F.array_min(F.filter(minutes, lambda instant: offset(instant) == later))
+    utc = (F.when(shown & shown_too & (first != second), None).when(shown, first).when(shown_too, second)
+           .otherwise(gap_end))
+    return local.withColumn("utc_ts", F.timestamp_micros(utc)).filter(F.col("utc_ts").isNotNull())
 
 
 def normalized_timezone(spark: SparkSession, source_dir: str,

@@ -31,11 +31,17 @@ class Inputs:
         """Distinct documents (copies of an id count once)."""
         return documents.distinct_documents(self.uplinks)
 
+    @cached_property
+    def timed_uplinks(self) -> DataFrame:
+        """Documents that have an event time, copies included. Copies are equal, so jobs
+        filter first and drop copies of what is left, which shuffles less."""
+        good, _ = documents.split_event_time(self.uplinks)
+        return good
+
     @cached_property
     def timed_documents(self) -> DataFrame:
         """Distinct documents that have an event time."""
-        good, _ = documents.split_event_time(self.documents)
-        return good
+        return documents.distinct_documents(self.timed_uplinks)
 
     @cached_property
     def history(self) -> DataFrame:

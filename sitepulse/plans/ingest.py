@@ -1,8 +1,8 @@
 """Batch ingest: uplink documents to the per-sensor 10-minute reading
 history, merged into the stored history, with marks advanced after commit.
 
-Order of work: de-duplicate documents, resolve event times (rejects kept
-aside), drop buckets at or behind each device's mark *before* decoding, merge
+Order of work: resolve event times (rejects kept aside), drop buckets at or
+behind each device's mark, drop copies of the documents that are left, merge
 non-Air payloads per bucket, decode Air frames once into gap-free series,
 then upsert only the touched dates and move the marks last."""
 
@@ -19,16 +19,11 @@ from sitepulse import session as sp_session
 from sitepulse.functions import payload as pl
 from sitepulse.functions import timeparse as tp
 from sitepulse.operators import documents
-from sitepulse.operators.config_tables import broadcast_if_bounded
 from sitepulse.plans import air as air_plan
 from sitepulse.plans.common import Inputs
 from sitepulse.sources import store as st
 
 
-# About 50 bytes per mark: a broadcast of at most ~25 MB.
-MAX_BROADCAST_MARKS = 500_000
-
-
 def batch_documents(docs: DataFrame) -> DataFrame:
     """Non-Air documents of the batch path (device named, not starting 'Air')."""
     return docs.filter(F.col("device").isNotNull() & ~F.col("device").startswith("Air"))
@@ -42,12 +37,10 @@ def after_marks(rows: DataFrame, marks: DataFrame, ts: str = "ts") -> DataFrame:
     """Keep rows whose bucket is after their device's mark: strictly after,
     or at or after it for Air devices; devices without a mark keep all.
 
-    The marks table has one row per device. Up to ``MAX_BROADCAST_MARKS``
-    devices it is broadcast, so documents are never shuffled by device (one
-    chatty device would otherwise fill one task); beyond that the join
-    shuffles and adaptive execution splits the skewed device."""
-    m = broadcast_if_bounded(marks.select("site_id", "device", F.col("last_ts").alias("_mark")),
-                             MAX_BROADCAST_MARKS)
+    The marks table has one row per device. Spark broadcasts it while its size
+    allows; a larger one is shuffled, and adaptive execution splits the rows of
+    a device that sends very much."""
+    m = marks.select("site_id", "device", F.col("last_ts").alias("_mark"))
     keep = (F.col("_mark").isNull()
             | (F.col(ts) > F.col("_mark"))
             | (F.col("device").startswith("Air") & (F.col(ts) >= F.col("_mark"))))
@@ -56,15 +49,17 @@ def after_marks(rows: DataFrame, marks: DataFrame, ts: str = "ts") -> DataFrame:
 
 def new_readings(spark: SparkSession, docs: DataFrame, profile: DataFrame,
                  marks: DataFrame | None, rejects_dir: str | None = None) -> DataFrame:
-    """Readings (site_id, device, metric, ts, value) from timed documents:
-    merged non-Air buckets plus Air series, after the marks when given."""
+    """Readings (site_id, device, metric, ts, value) from timed documents, which
+    may hold copies: merged non-Air buckets plus Air series, after the marks
+    when given."""
     docs = docs.withColumn("_bucket", tp.bucket_floor("event_time"))
     if marks is not None:
         docs = after_marks(docs, marks, ts="_bucket")
-    merged = documents.merge_buckets(batch_documents(docs).drop("_bucket"), config.INGEST_METRICS)
+    merged = documents.merge_buckets(documents.distinct_documents(batch_documents(docs).drop("_bucket")),
+                                     config.INGEST_METRICS)
     non_air = merged.select("site_id", "device", "metric", "ts", "value")
-    series = air_plan.air_series_from(spark, air_documents(docs).drop("_bucket"), profile,
-                                      rejects_dir=rejects_dir)
+    series = air_plan.air_series_from(spark, documents.distinct_documents(air_documents(docs).drop("_bucket")),
+                                      profile, rejects_dir=rejects_dir)
     return non_air.unionByName(air_plan.air_readings(series))
 
 
@@ -100,11 +95,17 @@ def ingest_into(spark: SparkSession, docs: DataFrame, profile: DataFrame,
 
 # Jobs over a folder of input tables --------------------------------------
 
+def merged_documents(inp: Inputs) -> DataFrame:
+    """All non-Air documents merged per device, bucket and metric."""
+    return documents.merge_buckets(documents.distinct_documents(batch_documents(inp.timed_uplinks)))
+
+
 def raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct documents with their resolved event time and its source
     column; documents without one go to a rejects table."""
     inp = Inputs(spark, source_dir)
-    good, rejects = documents.split_event_time(inp.documents)
+    good, rejects = documents.split_event_time(inp.uplinks)
+    good, rejects = documents.distinct_documents(good), documents.distinct_documents(rejects)
     rejects.write.mode("error").parquet(sp_session.scratch_path(spark, "rejects-no-event-time"))
     return good.select("id", "site_id", "device", "deveui", "event_time", "time_source")
 
@@ -161,16 +162,15 @@ def channel_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bucket_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-Air documents merged per device, bucket and metric."""
-    inp = Inputs(spark, source_dir)
-    return documents.merge_buckets(batch_documents(inp.timed_documents))
+    return merged_documents(Inputs(spark, source_dir))
 
 
 def readings_after_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     """(site_id, device, ts) buckets that a run would ingest given the marks."""
     inp = Inputs(spark, source_dir)
-    non_air = documents.merge_buckets(batch_documents(inp.timed_documents)).select(
+    non_air = merged_documents(inp).select(
         "site_id", "device", "ts")
-    air = (air_documents(inp.timed_documents)
+    air = (air_documents(inp.timed_uplinks)
            .select("site_id", "device", tp.bucket_floor("event_time").alias("ts")))
     rows = non_air.unionByName(air).distinct()
     return after_marks(rows, inp.marks)
@@ -183,7 +183,7 @@ def _upsert_merged(spark: SparkSession, source_dir: str) -> tuple[st.ReadingStor
     root = sp_session.scratch_path(spark, "upsert")
     readings = st.ReadingStore.create(spark, f"{root}/history", inp.history)
     marks = st.MarkStore.create(spark, f"{root}/marks", inp.marks)
-    new = documents.merge_buckets(batch_documents(inp.timed_documents)).select(
+    new = merged_documents(inp).select(
         "site_id", "device", "metric", "ts", "value")
     staged = sp_session.cut_lineage(new, spark, "upsert-new")
     readings.upsert(staged)
@@ -212,9 +212,9 @@ def ingest_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     root = sp_session.scratch_path(spark, "ingest")
     readings = st.ReadingStore.create(spark, f"{root}/history", inp.history)
     marks = st.MarkStore.create(spark, f"{root}/marks", inp.marks)
-    _, rejects = documents.split_event_time(inp.documents)
-    rejects.write.mode("error").parquet(f"{root}/rejects/no_event_time")
-    return ingest_into(spark, inp.timed_documents, inp.frame_profile, readings, marks,
+    _, rejects = documents.split_event_time(inp.uplinks)
+    documents.distinct_documents(rejects).write.mode("error").parquet(f"{root}/rejects/no_event_time")
+    return ingest_into(spark, inp.timed_uplinks, inp.frame_profile, readings, marks,
                        rejects_dir=f"{root}/rejects/frames")
 
 
@@ -222,7 +222,7 @@ def backfill(spark: SparkSession, source_dir: str, start=None, end=None) -> Data
     """Re-ingest merged buckets with ts in [start, end) regardless of marks
     (open ends when None) and upsert them; returns the whole history."""
     inp = Inputs(spark, source_dir)
-    new = documents.merge_buckets(batch_documents(inp.timed_documents))
+    new = merged_documents(inp)
     if start is not None:
         new = new.filter(F.col("ts") >= F.lit(start).cast("timestamp"))
     if end is not None:
@@ -245,7 +245,7 @@ def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored history and newly merged buckets combined by column name."""
     inp = Inputs(spark, source_dir)
     stored = inp.history.withColumn("source", F.lit("stored"))
-    new = (documents.merge_buckets(batch_documents(inp.timed_documents))
+    new = (merged_documents(inp)
            .select("site_id", "device", "metric", "ts", "value")
            .withColumn("source", F.lit("new")))
     return stored.unionByName(new, allowMissingColumns=True).select(

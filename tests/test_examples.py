@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,6 +202,24 @@ def test_local_to_utc_gap_and_overlap(spark):
     assert out[datetime(2024, 7, 1, 12, 0)] == datetime(2024, 7, 1, 10, 0)
 
 
+@pytest.mark.parametrize("zone", ["Europe/Paris", "America/New_York", "Asia/Kolkata"])
+def test_local_to_utc_equals_pandas(spark, zone):
+    """Every quarter of an hour of a year, the last microsecond of a gap, and a null."""
+    walls = pd.date_range("2023-12-31", "2025-01-02", freq="15min").append(pd.DatetimeIndex(["2024-03-31 02:59:59.999999"]))
+    expected = walls.tz_localize(zone, nonexistent="shift_forward", ambiguous="NaT").tz_convert("UTC").tz_localize(None)
+    rows = [(w.to_pydatetime(),) for w in walls] + [(None,)]
+    found = {r.local_ts: r.utc_ts for r in
+             clean_plan.local_to_utc(spark.createDataFrame(rows, "local_ts timestamp"), "local_ts", zone).collect()}
+    assert found == {w.to_pydatetime(): u.to_pydatetime() for w, u in zip(walls, expected, strict=True) if not pd.isna(u)}
+
+
+def test_local_to_utc_half_hour_gap(spark):
+    """Lord Howe Island goes from 02:00 (+10:30) to 02:30 (+11:00), which is 15:30Z. pandas ends every gap on a full hour."""
+    df = spark.createDataFrame([(datetime(2024, 10, 6, 2, m),) for m in (0, 15, 30)], "local_ts timestamp")
+    out = {r.utc_ts for r in clean_plan.local_to_utc(df, "local_ts", "Australia/Lord_Howe").collect()}
+    assert out == {datetime(2024, 10, 5, 15, 30)}
+
+
 def test_common_anchors_example(spark):
     rows = [("s1", "a", "h1"), ("s1", "b", "h1"), ("s1", "c", "h1"), ("s1", "b", "h2"), ("s1", "c", "h2"),
             ("s1", "c", "h3"), ("s1", "d", "h3")]

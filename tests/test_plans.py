@@ -1,6 +1,6 @@
 """Plan shape of every job: no Cartesian products or nested-loop joins, no
 window or sort that gathers all rows into one partition, and Python runs only
-in the jobs that decode frames, keep stream state or convert local times."""
+in the jobs that decode frames or keep stream state."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ PYTHON_STAGES = re.compile(r"MapInArrow|PythonMapInArrow|FlatMapGroupsInPandas|A
                            r"BatchEvalPython|FlatMapGroupsInPandasWithState")
 PYTHON_ALLOWED = {"decode_frames", "quarantine_frames", "anchor_sample_times", "pivot_samples",
                   "scale_units", "resample_grid", "air_series", "ingest_readings",
-                  "normalize_timezone", "incremental_refresh"}
+                  "incremental_refresh"}
 
 
 def executed_plan(df) -> str:
