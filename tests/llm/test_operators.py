@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sitepulse.llm import (
+    candidates,
     components,
     fingerprints,
     html_text,
@@ -76,6 +77,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(41), 0), 70: 70, 90: 70}
 
 
+def test_keys_of_items_are_never_broadcast(spark, tmp_path):
+    items = spark.range(1000).select("id", F.transform(F.sequence(F.lit(1), F.lit(32)), lambda k: F.col("id") % 500 * k).alias("keys"))
+    items.write.parquet(str(tmp_path / "items"))
+    shared = candidates._shared_keys(spark.read.parquet(str(tmp_path / "items")))
+    assert "BroadcastHashJoin" not in shared._jdf.queryExecution().executedPlan().toString()
+    assert shared.count() == 32_000
+
+
 def test_near_duplicates_equal_brute_force(documents, by_id):
     sets = {i: shingles(t) for i, t in by_id.items()}
     group = {i: i for i in sets}
