@@ -64,3 +64,13 @@ def test_landing_stream_matches_table_stream(spark, data_root, tmp_path):
     expected = jobs.normalized_events(spark, str(data_root / "sf0.001"))
     key = ["source_id", "event_id", "family", "round_ts"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
+
+
+def test_well_compressed_tables_are_not_broadcast(spark, tmp_path):
+    """Half a million rows in a small file are too many for the driver to gather."""
+    path = str(tmp_path / "readings")
+    spark.range(500_000).selectExpr("id", "'Room_05-01' AS device", "21.5D AS value").write.parquet(path)
+    rows = spark.read.parquet(path)
+    joined = rows.join(rows.withColumnRenamed("value", "other"), ["id", "device"])
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 500_000
