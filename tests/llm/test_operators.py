@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -28,6 +29,7 @@ from sitepulse.llm import (
     packing,
     passages,
     quality,
+    storage,
     suffixes,
 )
 
@@ -85,6 +87,18 @@ def test_keys_of_items_are_never_broadcast(spark, tmp_path):
     assert shared.count() == 32_000
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if "shuffle_" in f}
+
+    before, deadline = shuffle_files(), time.monotonic() + 20
+    storage.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    while not shuffle_files() <= before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert shuffle_files() <= before
+
+
 def test_near_duplicates_equal_brute_force(documents, by_id):
     sets = {i: shingles(t) for i, t in by_id.items()}
     group = {i: i for i in sets}
@@ -178,6 +192,15 @@ def without_passages(by_id):
     return expected
 
 
+def test_hashes_of_other_texts_are_rarely_listed(spark):
+    """Made-up letters: the two texts have no passage in common."""
+    rng = np.random.default_rng(3)
+    own, other = (passages._segments(rng.integers(97, 123, 500_000).astype(np.uint8), np.array([0, 500_000]))[2] for _ in range(2))
+    table = passages._slots(spark.createDataFrame([(k,) for k in own.view(np.int64).tolist()], "key bigint")).value
+    assert passages._listed(table, own).all()
+    assert passages._listed(table, other).mean() < 0.002
+
+
 def test_passages_equal_brute_force(documents, by_id):
     expected = without_passages(by_id)
     assert {r[0]: tuple(r)[1:] for r in passages.passage_report(documents).collect()} == expected
