@@ -100,6 +100,10 @@ def normalize(stream: DataFrame) -> DataFrame:
         family_payload(F.col("family"), F.col("_payload")).alias("payload"))
 
 
+# What normalising a document needs; raw frames and store metadata stay out of the stream.
+NORMALIZED_FROM = ["id", "site_id", "device", "deveui", "ReceivedTimeStamp", "values", "_ts"]
+
+
 def start_normalize(stream: DataFrame, out_dir: str, checkpoint: str):
     """Normalised events to ``{out_dir}/events``, unparseable documents to
     ``{out_dir}/rejects``; both are written per micro-batch, exactly once."""
@@ -117,7 +121,7 @@ def start_normalize(stream: DataFrame, out_dir: str, checkpoint: str):
 
         seen.each_once(batch, f"{checkpoint} {batch_id}", new)
 
-    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return stream.select(*NORMALIZED_FROM).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def meter_readings(stream: DataFrame) -> DataFrame:

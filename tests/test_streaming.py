@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import brute_force as ref
 from compare import assert_same_rows, odd_or_smallest
 from sitepulse.plans.common import Inputs
+from sitepulse.sources import tables
 from sitepulse.streaming import ingest, jobs, sources
 
 
@@ -315,3 +316,30 @@ def test_air_events_match_brute_force(spark, data_root, folder):
     expected = air_events_brute_force(up, profile)
     actual = jobs.air_events(spark, str(data_root / folder)).toPandas()
     assert_same_rows(actual, expected)
+
+
+def small_feed(spark, tmp_path):
+    """Made-up readings in two files, the later reading in the first one."""
+    for name, minute, value in (("a", 8, 2), ("b", 3, 1)):
+        time = f"2025-10-26T10:0{minute}:00Z"
+        row = {"id": name, "site_id": "s", "device": "Desk_1", "EventEnqueuedUtcTime": time, "ReceivedTimeStamp": time,
+               "HandledTimeStamp": time, "raw": "00", "values": f'{{"temperature": {value}}}', "_ts": 1761472800 + minute}
+        spark.createDataFrame([row], tables.UPLINK_SCHEMA).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "feed" / "uplinks.parquet"))
+    return sources.uplink_stream(spark, str(tmp_path / "feed"), max_files_per_trigger=1)
+
+
+def test_normalizing_stores_only_what_it_needs(spark, tmp_path, monkeypatch):
+    columns = []
+    monkeypatch.setattr(sources.SeenDocuments, "each_once", lambda _, batch, *__: columns.append(set(batch.columns)))
+    sources.drain(jobs.start_normalize(small_feed(spark, tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    assert len(columns) == 2
+    assert not {"raw", "metadata", "_attachments"} & set.union(*columns)
+
+
+def test_bucket_merge_keeps_no_state_of_earlier_windows(spark, tmp_path):
+    sources.drain(jobs.start_bucket_merge(small_feed(spark, tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"), None))
+    merged = jobs.merged_windows(spark.read.parquet(str(tmp_path / "out"))).where("metric = 'temperature'").collect()
+    assert [r["value"] for r in merged] == [2.0]
+    assert len(list((tmp_path / "out").glob("batch=*"))) == 2
+    assert not (tmp_path / "checkpoint" / "state").exists()
