@@ -352,7 +352,7 @@ def read_late_readings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def merge_stream(stream: DataFrame, lateness: str | None = MERGE_LATENESS) -> DataFrame:
     """Per (site_id, device, 10-minute window, metric) of non-Air documents:
-    the non-null value with the greatest (event time, id). Documents older
+    the non-null value with the greatest (event time, id), which is its ``order``. Documents older
     than the watermark (greatest event time seen minus ``lateness``) when
     they arrive are dropped; a window's state is released once the
     watermark passes its end. Without ``lateness`` no document is dropped."""
@@ -366,12 +366,12 @@ def merge_stream(stream: DataFrame, lateness: str | None = MERGE_LATENESS) -> Da
         "site_id", "device", "event_time", "id",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
                                      payload[m].alias("value"))
-                            for m in config.INGEST_METRICS])).alias("m"))
+                            for m in config.INGEST_METRICS])).alias("m")).filter(F.col("m.value").isNotNull())
     order = F.struct("event_time", "id")
     return (long.groupBy("site_id", "device", F.window("event_time", "10 minutes").alias("w"),
                          F.col("m.metric").alias("metric"))
-            .agg(F.max_by("m.value", F.when(F.col("m.value").isNotNull(), order)).alias("value"))
-            .select("site_id", "device", F.col("w.start").alias("window_start"), "metric", "value"))
+            .agg(F.max_by("m.value", order).alias("value"), F.max(order).alias("order"))
+            .select("site_id", "device", F.col("w.start").alias("window_start"), "metric", "value", "order"))
 
 
 def late_arrivals(docs: DataFrame, lateness: str = MERGE_LATENESS) -> DataFrame:
@@ -394,19 +394,21 @@ def late_arrivals(docs: DataFrame, lateness: str = MERGE_LATENESS) -> DataFrame:
 
 
 def start_bucket_merge(stream: DataFrame, out_dir: str, checkpoint: str, lateness: str | None = MERGE_LATENESS):
-    """Updated windows of each micro-batch to ``{out_dir}``; the current
-    value of a window is the one of its latest batch."""
+    """The windows of each micro-batch to ``{out_dir}``, for :func:`merged_windows`.
+
+    Only a watermark needs state. Without ``lateness`` each batch is merged by itself, so
+    its cost does not grow with the windows of earlier ones."""
     table = sources.BatchTable(stream.sparkSession, out_dir)
-    return (merge_stream(stream, lateness).writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id))
-            .option("checkpointLocation", checkpoint))
+    if lateness:
+        writer = merge_stream(stream, lateness).writeStream.outputMode("update").foreachBatch(table.write)
+    else:
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.write(merge_stream(batch, None), batch_id))
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def merged_windows(table: DataFrame) -> DataFrame:
-    """The latest version of every window and metric that has a value."""
-    latest = table.groupBy("site_id", "device", "window_start", "metric").agg(
-        F.max_by("value", "batch").alias("value"))
-    return latest.filter(F.col("value").isNotNull())
+    """The last value of every window and metric over all micro-batches."""
+    return table.groupBy("site_id", "device", "window_start", "metric").agg(F.max_by("value", "order").alias("value"))
 
 
 # Jobs over a folder of input tables --------------------------------------
@@ -485,6 +487,7 @@ def bucket_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     log.info("bucket merge dropped %d late rows", dropped)
     spark.createDataFrame([(dropped,)], "late_rows_dropped long").write.mode("error").json(
         f"{root}/metrics")
-    table = sources.BatchTable(spark, f"{root}/out").read(MERGED_SCHEMA)
+    order = T.StructType([T.StructField("event_time", T.TimestampType()), T.StructField("id", T.StringType())])
+    table = sources.BatchTable(spark, f"{root}/out").read(T.StructType([*MERGED_SCHEMA.fields, T.StructField("order", order)]))
     return merged_windows(table).select(*MERGED_SCHEMA.fieldNames())
 
