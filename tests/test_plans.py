@@ -5,10 +5,13 @@ in the jobs that decode frames or keep stream state."""
 from __future__ import annotations
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
 from sitepulse.jobs import JOBS
+from sitepulse.plans import datasets
+from sitepulse.sources.tables import HORIZON_SCHEMA, RANGE_SCHEMA, READING_SCHEMA
 
 PYTHON_STAGES = re.compile(r"MapInArrow|PythonMapInArrow|FlatMapGroupsInPandas|ArrowEvalPython|"
                            r"BatchEvalPython|FlatMapGroupsInPandasWithState")
@@ -31,3 +34,22 @@ def test_plan_shape(spark, data_root, name):
     assert "SinglePartition" not in plan
     if name not in PYTHON_ALLOWED:
         assert not PYTHON_STAGES.search(plan), name
+
+
+@pytest.fixture
+def small_history(spark, tmp_path) -> str:
+    """A day of made-up readings of one site, with two horizons."""
+    start = datetime(2025, 3, 1)
+    rows = [("site-a", device, metric, start + timedelta(minutes=10 * i), value + i, None)
+            for i in range(144) for device, metric, value in (("LT_05-01", "presentvalue", 100.0), ("Air_05-01", "CO2", 400.0))]
+    tables = {"sensor_history": (rows, READING_SCHEMA), "range_rules": ([("CO2", 0.0, 5000.0)], RANGE_SCHEMA),
+              "horizons": ([("1h", 1, 60, 10), ("2h", 2, 120, 10)], HORIZON_SCHEMA)}
+    for name, (content, schema) in tables.items():
+        spark.createDataFrame(content, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_horizons_of_a_site_are_spread_over_tasks(spark, small_history):
+    rows = datasets.assembled_features(spark, small_history)
+    assert re.search(r"hashpartitioning\(site_id#\d+, horizon#\d+, _block#", executed_plan(rows))
+    assert rows.count() > 200
