@@ -10,7 +10,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from sitepulse.jobs import JOBS
-from sitepulse.plans import datasets
+from sitepulse.plans import clean, datasets
+from sitepulse.plans.common import Inputs
 from sitepulse.sources.tables import HORIZON_SCHEMA, RANGE_SCHEMA, READING_SCHEMA
 
 PYTHON_STAGES = re.compile(r"MapInArrow|PythonMapInArrow|FlatMapGroupsInPandas|ArrowEvalPython|"
@@ -49,6 +50,13 @@ def small_history(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
+def test_large_tables_are_not_broadcast(spark, small_history):
+    """Rows per horizon and rows per reading grow with the history, whatever their files take."""
+    inp = Inputs(spark, small_history)
+    assert not re.search(r"BroadcastHashJoin \[site_id#\d+, ts#", executed_plan(clean.meter_step(clean.wide_table(inp.history))))
+    assert "BroadcastHashJoin" not in executed_plan(datasets.assembled_features(spark, small_history))
+
+
 def test_horizons_of_a_site_are_spread_over_tasks(spark, small_history):
     rows = datasets.assembled_features(spark, small_history)
     assert re.search(r"hashpartitioning\(site_id#\d+, horizon#\d+, _block#", executed_plan(rows))
