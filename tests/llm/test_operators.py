@@ -224,6 +224,23 @@ def test_widespread_passage_does_not_fill_one_task(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in passages.passage_report(documents).collect()} == without_passages(by_id)
 
 
+def test_copies_do_not_crowd_a_hash(spark, monkeypatch):
+    """Made-up letters: two versions of a text, of which there are many copies."""
+    text = "".join(random.Random(9).choices("abcdefgh ", k=300))
+    by_id = {i: text[:150] + "XY"[i % 2] + text[151:] for i in range(20)}
+    crowded_owners, crowds = passages._crowded_owners, []
+
+    def counted(segments):
+        crowds.append(segments.count())
+        return crowded_owners(segments)
+
+    monkeypatch.setattr(passages, "CROWD", 5)
+    monkeypatch.setattr(passages, "_crowded_owners", counted)
+    documents = spark.createDataFrame(list(by_id.items()), "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in passages.passage_report(documents).collect()} == without_passages(by_id)
+    assert sum(crowds) == 0
+
+
 def test_first_of_repeated_lines_stays(documents, by_id):
     kept = {r["doc_id"]: r for r in lines.without_repeated_lines(documents).collect()}
     assert kept.keys() == by_id.keys()
