@@ -78,8 +78,8 @@ def _links(items: DataFrame, near: Callable, confirm: Callable, keep: Callable[[
         return lambda column: F.col(f"{name}_{column}")
 
     ordered = (F.greatest("a_id", "b_id").alias("a"), F.least("a_id", "b_id").alias("b"))
-    members = reduce(DataFrame.union, [keep(_shared_keys(items, part).withColumn("component", F.col("id")), "members")
-                                       for part in range(KEY_PARTS)])
+    parts = [keep(_shared_keys(items, part).withColumn("component", F.col("id")), "members") for part in range(KEY_PARTS)]
+    members = reduce(DataFrame.union, parts)
     tried = links = None
     n_items, linked, turn, joined = members.select("id").distinct().count(), 0, 0, True
     while joined:
@@ -99,7 +99,8 @@ def _links(items: DataFrame, near: Callable, confirm: Callable, keep: Callable[[
         tried, links = (tried.union(pairs), links.union(found)) if tried else (pairs, found)
         groups = components(links).withColumnRenamed("node", "id")
         members = keep(members.drop("component").join(groups, "id", "left")
-                       .withColumn("component", F.coalesce("component", "id")), "members")
+                       .withColumn("component", F.coalesce("component", "id")), "members", replaces=parts)
+        parts = [members]
         # Every item that is not the first of its group makes one group less.
         before, linked = linked, groups.where("id <> component").count()
         joined, turn = linked - before > JOINING * (n_items - before), turn + 1

@@ -10,12 +10,14 @@ import random
 import re
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sitepulse import session
 from sitepulse.llm import (
     candidates,
     components,
@@ -241,6 +243,19 @@ def test_copies_do_not_crowd_a_hash(spark, monkeypatch):
     assert sum(crowds) == 0
 
 
+def test_one_table_of_key_members_at_a_time(spark):
+    """Made-up items that all share a key and are all alike."""
+    items, held = spark.range(50).withColumn("keys", F.array(F.lit(1), F.lit(2)).cast("array<bigint>")), []
+
+    def confirm(pairs, _):
+        held.append(len(list(Path(session.checkpoint_root(spark).removeprefix("file:")).glob("sitepulse/members-*"))))
+        return pairs
+
+    groups = candidates.linked_groups(items, lambda a, b: F.lit(True), confirm)
+    assert {tuple(r) for r in groups.collect()} == {(i, 0) for i in range(50)}
+    assert len(held) > 2 and held[1:] == [1] * len(held[1:])
+
+
 def test_first_of_repeated_lines_stays(documents, by_id):
     kept = {r["doc_id"]: r for r in lines.without_repeated_lines(documents).collect()}
     assert kept.keys() == by_id.keys()
