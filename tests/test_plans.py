@@ -57,7 +57,8 @@ def test_large_tables_are_not_broadcast(spark, small_history):
     assert "BroadcastHashJoin" not in executed_plan(datasets.assembled_features(spark, small_history))
 
 
-def test_horizons_of_a_site_are_spread_over_tasks(spark, small_history):
-    rows = datasets.assembled_features(spark, small_history)
+@pytest.mark.parametrize("job", [datasets.assembled_features, datasets.horizon_datasets])
+def test_horizons_of_a_site_are_spread_over_tasks(spark, small_history, job):
+    rows = job(spark, small_history)
     assert re.search(r"hashpartitioning\(site_id#\d+, horizon#\d+, _block#", executed_plan(rows))
     assert rows.count() > 200
