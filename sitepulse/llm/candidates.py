@@ -2,10 +2,11 @@
 
 Items that share a key may be similar. Comparing all of them would grow with
 the square of a key's size, so items are first compared with one of the key's
-items only, and with another one as long as that still joins groups. Nearly all
-members of a large group of copies are joined so. What is still apart under a shared
-key is then compared with the rest, each pair under one of its keys, so no link
-between two groups is missed."""
+items only: the one that shares most keys with others, as the text does that others
+were copied from. Edited copies are often too unlike each other, but like that text.
+While very many pairs are left and it still joins groups, more items of each key are
+tried. What is still apart under a shared key is then compared with the rest, each pair
+under one of its keys, so no link between two groups is missed."""
 
 from __future__ import annotations
 
@@ -13,14 +14,18 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.components import components
 from sitepulse.llm.storage import temporary
 
-# Another item of each key is tried while that joins more than this share of the groups.
-JOINING = 0.001
+# More items of each key are tried while that joins more than this share of the groups: a small
+# share if more than so many pairs are left for each item, and a large one otherwise.
+PAIRS_LEFT = 1000
+JOINING, JOINING_WELL = 0.001, 0.5
+# How many are tried at once after the first one.
+MORE_LEADS = 8
 # Parts in which shared keys are found: all keys take many times the room of their items, and
 # the shuffle files of one part are gone before the next.
 KEY_PARTS = 4
@@ -29,12 +34,14 @@ KEY_PARTS = 4
 def differing(a: Callable[[str], Column], b: Callable[[str], Column], names: list[str], bits: int) -> Column:
     """In how many positions of ``bits`` bits two packed signatures differ."""
     total = F.lit(0)
-    lowest = sum(1 << at for at in range(0, 64, bits))
+    first = sum(1 << at for at in range(bits - 1, 64, bits)) - (1 << 64)  # each position's first bit
+    rest = ~first
     for name in names:
-        x, step = a(name).bitwiseXOR(b(name)), bits // 2
-        while step:  # gathers a position's bits in its lowest one
-            x, step = x.bitwiseOR(F.shiftrightunsigned(x, step)), step // 2
-        total = total + F.bit_count(x.bitwiseAND(F.lit(lowest)))
+        x = a(name).bitwiseXOR(b(name))
+        # Adding all ones to a position's other bits carries into its first bit unless they are zeros. The
+        # sum never overflows, as its second part is negative; that turns the sign, which is turned back.
+        carried = (x.bitwiseAND(F.lit(rest)) + F.lit(rest - (1 << 63))).bitwiseXOR(F.lit(-(1 << 63)))
+        total = total + F.bit_count(carried.bitwiseOR(x).bitwiseAND(F.lit(first)))
     return total
 
 
@@ -58,11 +65,12 @@ def linked_groups(items: DataFrame, near: Callable[[Callable[[str], Column], Cal
 
 
 def _shared_keys(items: DataFrame, part: int | None = None) -> DataFrame:
-    """``key`` and ``id`` for every key that several items have, or for one of the ``KEY_PARTS``."""
+    """``key``, ``id`` and the key's number of items ``n`` for every key that several items
+    have, or for one of the ``KEY_PARTS``."""
     keyed = items.select(F.explode("keys").alias("key"), "id")
     if part is not None:
         keyed = keyed.where(F.pmod("key", F.lit(KEY_PARTS)) == part)
-    common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # Size estimates don't know how many keys an item has: without the hint, Spark would
     # gather and broadcast far more keys than the driver can hold.
     return keyed.join(common.hint("merge"), "key")
@@ -78,38 +86,46 @@ def _links(items: DataFrame, near: Callable, confirm: Callable, keep: Callable[[
         return lambda column: F.col(f"{name}_{column}")
 
     ordered = (F.greatest("a_id", "b_id").alias("a"), F.least("a_id", "b_id").alias("b"))
-    parts = [keep(_shared_keys(items, part).withColumn("component", F.col("id")), "members") for part in range(KEY_PARTS)]
+    parts = [keep(_shared_keys(items, part), "members") for part in range(KEY_PARTS)]
     members = reduce(DataFrame.union, parts)
+    weights = keep(members.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
+    n_items, linked, turn, joined = items.count(), 0, 0, True
+    members = members.select("key", "id", F.col("id").alias("component"))
     tried = links = None
-    n_items, linked, turn, joined = members.select("id").distinct().count(), 0, 0, True
     while joined:
-        # One item of each key that is still split. At first keys with the same items have the same
-        # one, so that copies are not compared with one item for each key; then another one for another key.
-        order = F.xxhash64("id", "key", F.lit(turn)) if turn else F.xxhash64("id")
-        leads = (members.groupBy("key")
-                 .agg(F.min_by(F.struct("id", "component"), order).alias("lead"),
-                      F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("key", "lead"))
+        if turn:
+            leads = [F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(turn * MORE_LEADS + i)))
+                     for i in range(MORE_LEADS)]
+            leads = members.groupBy("key").agg(F.array(*leads).alias("leads")).select("key", F.explode("leads").alias("lead"))
+        else:
+            # Keys with the same items have the same one, so that copies are not compared with one for each key.
+            leads = (members.join(weights, "id").groupBy("key")
+                     .agg(F.min_by(F.struct("id", "component"), F.struct(-F.col("weight"), F.xxhash64("id"))).alias("lead")))
         pairs = (members.join(leads, "key").where(F.col("component") != F.col("lead.component"))
-                 .select(F.col("id").alias("a_id"), F.col("lead.id").alias("b_id")).distinct()
+                 .select(F.col("id").alias("a_id"), F.col("lead.id").alias("b_id"))
+                 .select(*ordered).distinct().toDF("a_id", "b_id")
                  .join(told("a", "keys"), "a_id").join(told("b", "keys"), "b_id").where(near(of("a"), of("b")))
-                 .select(*ordered).distinct())
+                 .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
         pairs = keep(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
         found = keep(confirm(pairs, keep), "links")
         tried, links = (tried.union(pairs), links.union(found)) if tried else (pairs, found)
         groups = components(links).withColumnRenamed("node", "id")
+        # Keys whose items are all in one group have nothing left to join.
+        key = Window.partitionBy("key")
         members = keep(members.drop("component").join(groups, "id", "left")
-                       .withColumn("component", F.coalesce("component", "id")), "members", replaces=parts)
+                       .select("key", "id", F.coalesce("component", "id").alias("component"))
+                       .withColumn("low", F.min("component").over(key)).withColumn("high", F.max("component").over(key))
+                       .where("low < high").drop("low", "high"), "members", replaces=parts)
         parts = [members]
         # Every item that is not the first of its group makes one group less.
         before, linked = linked, groups.where("id <> component").count()
-        joined, turn = linked - before > JOINING * (n_items - before), turn + 1
+        left = members.groupBy("key").count().agg(F.sum(F.expr("count * (count - 1.0) / 2"))).first()[0] or 0
+        share = JOINING if left > PAIRS_LEFT * n_items else JOINING_WELL
+        joined, turn = linked - before > share * (n_items - before), turn + 1
 
-    # Keys whose items are still in several groups: all pairs between two groups.
-    split = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.min_by("component", F.xxhash64("id", "key")).alias("main"))
-             .where("low < high").select("key", "main"))
-    apart = keep(members.join(split, "key").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "apart")
+    # All pairs between two groups.
+    main = members.groupBy("key").agg(F.min_by("component", F.xxhash64("id", "key")).alias("main"))
+    apart = keep(members.join(main, "key").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "apart")
 
     def side(name: str) -> DataFrame:
         return apart.select("key", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "component", "outside"))).join(

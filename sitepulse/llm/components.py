@@ -4,18 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.storage import stored, temporary
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    """Each left node with the smallest node among itself and its right nodes."""
-    return links.groupBy("a").agg(F.min("b").alias("low")).select(
-        F.col("a").alias("node"), F.least("a", "low").alias("low"))
-
-
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
@@ -23,9 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     result has ``node`` and ``component`` for every node of a link between two
     different nodes. Alternating star contraction: every round hangs each
     node's larger neighbours, then its smaller ones, on its smallest
-    neighbour. Both steps are a partial aggregation and an equi-join, so a node
-    with very many links is spread over tasks, and the number of rounds grows
-    with the logarithm of the longest chain."""
+    neighbour. Both steps sort each node's links, two numbers each, and pass over
+    them once without holding them. The number of rounds grows with the logarithm
+    of the longest chain."""
     with temporary(links.sparkSession) as keep:
         edges = _stars(links, keep)
         return stored(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
@@ -34,20 +28,18 @@ def components(links: DataFrame) -> DataFrame:
 
 def _stars(links: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links from every node to the smallest one that it can reach."""
-    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
+    edges = links.select("a", "b").where("a <> b")
+    # A node's neighbours in ascending order: the first one is the smallest.
+    lowest = F.first("b").over(Window.partitionBy("a").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = None
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         # Larger neighbours of a node hang on the smallest node next to it.
-        large = (both.where("b > a").join(_lowest(both).withColumnRenamed("node", "a"), "a")
+        large = (both.withColumn("low", F.least("a", lowest)).where("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")))
-        large = large.where("a <> b").distinct()
         # Smaller neighbours, and the node itself, do the same.
-        low = _lowest(large)
-        small = (large.join(low.withColumnRenamed("node", "a"), "a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(low.select(F.col("node").alias("a"), F.col("low").alias("b"))))
+        small = (large.withColumn("low", lowest)
+                 .select(F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))))
         seen = Observation()
         edges = keep(small.where("a <> b").distinct().observe(
             seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "links")

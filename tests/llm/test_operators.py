@@ -256,6 +256,38 @@ def test_one_table_of_key_members_at_a_time(spark):
     assert len(held) > 2 and held[1:] == [1] * len(held[1:])
 
 
+def test_the_text_that_copies_come_from_is_compared_first(spark):
+    """Made-up items: 36 copies that are like item 50 only, and each share a key with some others."""
+    rows = [(i, [i % 6, 10 + i // 6]) for i in range(36)] + [(50, [*range(6), *range(10, 16)])]
+    items, found = spark.createDataFrame(rows, "id long, keys array<long>"), []
+
+    def confirm(pairs, _):
+        found.append(pairs.where("a = 50").count())
+        return pairs.where("a = 50")
+
+    groups = candidates.linked_groups(items, lambda a, b: F.lit(True), confirm)
+    assert {tuple(r) for r in groups.collect()} == {(i, 0) for i in (*range(36), 50)}
+    assert found[0] == 36
+
+
+@pytest.mark.parametrize("bits", [4, 8, 16])
+def test_differing_positions(spark, bits):
+    rng = random.Random(bits)
+    rows = [(rng.getrandbits(64) - 2**63, rng.getrandbits(64) & rng.getrandbits(64) & rng.getrandbits(64) & rng.getrandbits(64))
+            for _ in range(200)] + [(0, 0), (0, -1), (0, -2**63), (-1, 2**63 - 1), (5, 4)]
+    table = spark.createDataFrame([(a, b if i >= 200 else a ^ b - 2**64 * (b >> 63)) for i, (a, b) in enumerate(rows)], "a long, b long")
+    count = candidates.differing(lambda _: F.col("a"), lambda _: F.col("b"), ["x"], bits)
+    for a, b, n in table.select("a", "b", count).collect():
+        assert n == sum((a ^ b) >> at & (1 << bits) - 1 != 0 for at in range(0, 64, bits))
+
+
+def test_long_comparisons_are_compiled(spark, tmp_path):
+    """Java interprets methods of more than 8000 bytes."""
+    spark.createDataFrame([(1, "a b c")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    storage.read_table(spark, str(tmp_path), "documents")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_first_of_repeated_lines_stays(documents, by_id):
     kept = {r["doc_id"]: r for r in lines.without_repeated_lines(documents).collect()}
     assert kept.keys() == by_id.keys()
