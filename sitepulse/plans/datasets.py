@@ -228,7 +228,9 @@ def anchor_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def _dataset_table(spark: SparkSession, inp: Inputs) -> DataFrame:
     """The clean table, stored: labels, statistics and lags all read it. Left in the plan,
     it would be made for each of them, and as its rows are already dealt by site, a site's
-    rows of all horizons would stay in the task that cleans them."""
+    rows of all horizons would stay in the task that cleans them. The rows of all horizons are
+    many times those read, so their shuffles start wide."""
+    sp_session.widen_shuffles(spark)
     return sp_session.cut_lineage(clean_plan.prune(clean_plan.detail_table(spark, inp.history, inp.range_rules)),
                                   spark, "datasets-clean")
 

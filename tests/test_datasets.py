@@ -42,6 +42,26 @@ def test_snapshot_stats_equal_trailing_window_at_anchor(spark, sf_dir, table):
         assert ((a - b).abs().fillna(0) < 1e-9).all() and (a.isna() == b.isna()).all(), c
 
 
+def test_tables_of_horizon_rows_start_wide(spark, data_root, monkeypatch):
+    """The session's 8 shuffle partitions don't bound how small a task's share can be."""
+    monkeypatch.setattr(datasets.clean_plan, "detail_table", lambda spark, *_: spark.range(10))
+    monkeypatch.setattr(datasets.clean_plan, "prune", lambda table: table)
+    spark.conf.unset(sp_session.INITIAL_PARTITIONS)
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        datasets._dataset_table(spark, datasets.Inputs(spark, str(data_root / "sf0.001")))
+        counts = spark.range(100_000).groupBy((F.col("id") * 7).alias("k")).count()
+        assert counts.select(F.spark_partition_id()).distinct().count() > 50
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_repeated_refresh_adds_nothing(spark, sf_dir):
     inp = Inputs(spark, sf_dir)
     stores = refresh.Stores(sp_session.scratch_path(spark, "test-deploy"))
